@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -32,6 +33,10 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
+        if pd.api.types.is_datetime64_any_dtype(out[c]):
+            out[c] = out[c].map(lambda v: None if pd.isna(v) else pd.Timestamp(v).tz_localize(None))
+        elif out[c].dtype == object and any(isinstance(v, (dt.date, dt.datetime)) for v in out[c].head(50)):
+            out[c] = out[c].map(lambda v: None if v is None else pd.Timestamp(v).tz_localize(None))
         if out[c].dtype == object:
             out[c] = out[c].map(lambda v: tuple(sorted(v.items())) if isinstance(v, dict)
                                 else tuple(v) if isinstance(v, (list, np.ndarray)) else v)
