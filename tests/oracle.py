@@ -30,6 +30,18 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
     return con.execute(sql).df()
 
 
+def _is_map(v) -> bool:
+    return isinstance(v, dict) or (isinstance(v, (list, np.ndarray)) and len(v) > 0 and isinstance(v[0], tuple))
+
+
+def _items(v):
+    return v.items() if isinstance(v, dict) else list(v)
+
+
+def _approx(x):
+    return float(f"{x:.10g}") if isinstance(x, float) else x
+
+
 def _normalize(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:
@@ -38,7 +50,7 @@ def _normalize(df: pd.DataFrame) -> pd.DataFrame:
         elif out[c].dtype == object and any(isinstance(v, (dt.date, dt.datetime)) for v in out[c].head(50)):
             out[c] = out[c].map(lambda v: None if v is None else pd.Timestamp(v).tz_localize(None))
         if out[c].dtype == object:
-            out[c] = out[c].map(lambda v: tuple(sorted(v.items())) if isinstance(v, dict)
+            out[c] = out[c].map(lambda v: tuple(sorted((k, _approx(x)) for k, x in _items(v))) if _is_map(v)
                                 else tuple(v) if isinstance(v, (list, np.ndarray)) else v)
     keys = [c for c in out.columns if not pd.api.types.is_float_dtype(out[c])]
     return out.sort_values(keys, kind="mergesort").reset_index(drop=True) if keys else out
