@@ -41,7 +41,7 @@ def path_counts(per_version: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def scores_of(listing: DataFrame, file_lines: DataFrame) -> DataFrame:
-    counts = path_counts(version_counts(file_lines), listing)
+    counts = materialize(path_counts(version_counts(file_lines), listing), "counts")
     sizes = stats.corpus_sizes(visible_documents(listing), COLLECTION)
     return scoring.tfidf(counts, sizes, DOC, COLLECTION)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lexiweight.operators import scoring, stats
 from lexiweight.sources import corpus
+from lexiweight.session import materialize
 from lexiweight.sources.tables import TableFolder
 
 COLLECTION = ("collection",)
@@ -25,6 +26,16 @@ def collection_counts(tables: TableFolder) -> DataFrame:
     return stats.document_term_counts(tables.corpus_files, tables.file_lines)
 
 
+def shared_counts(tables: TableFolder) -> DataFrame:
+    """Term counts written once to the shared work folder, for plans that read them several times.
+
+    Lengths, frequencies and the scored rows each read the counts; reading a
+    written table keeps tokenizing to a single pass (Spark does not merge the
+    differently pruned branches of one plan) and cuts the lineage there.
+    """
+    return materialize(collection_counts(tables), "counts")
+
+
 def collection_sizes(tables: TableFolder) -> DataFrame:
     """``collection, n_docs`` counting every visible path, empty files included."""
     return stats.corpus_sizes(corpus.visible_documents(tables.corpus_files), COLLECTION)
@@ -70,7 +81,7 @@ def corpus_size(spark: SparkSession, folder: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, folder: str) -> DataFrame:
     """Each term's share of its document's tokens, with the document length."""
-    counts = collection_counts(TableFolder(spark, folder))
+    counts = shared_counts(TableFolder(spark, folder))
     return stats.term_frequencies(counts, DOC).select(
         "collection", "file_name", "term", "term_count", "doc_len", "tf"
     )
@@ -87,7 +98,7 @@ def inverse_document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def postings(spark: SparkSession, folder: str, strategy: str = "join") -> DataFrame:
     """Every (document, term) count with its document length and document frequency."""
-    counts = collection_counts(TableFolder(spark, folder))
+    counts = shared_counts(TableFolder(spark, folder))
     return stats.postings(counts, DOC, COLLECTION, strategy).select(
         "collection", "file_name", "term", "term_count", "doc_len", "doc_freq"
     )
@@ -96,17 +107,17 @@ def postings(spark: SparkSession, folder: str, strategy: str = "join") -> DataFr
 def tfidf_by_collection(spark: SparkSession, folder: str, strategy: str = "join") -> DataFrame:
     """TF-IDF of every term in every document, each collection its own corpus."""
     tables = TableFolder(spark, folder)
-    return scoring.tfidf(collection_counts(tables), collection_sizes(tables), DOC, COLLECTION, strategy)
+    return scoring.tfidf(shared_counts(tables), collection_sizes(tables), DOC, COLLECTION, strategy)
 
 
 def tfidf_whole_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """TF-IDF with all collections pooled into one corpus."""
     tables = TableFolder(spark, folder)
     sizes = corpus.visible_documents(tables.corpus_files).agg(F.count(F.lit(1)).alias("n_docs"))
-    return scoring.tfidf(collection_counts(tables), sizes, DOC, ())
+    return scoring.tfidf(shared_counts(tables), sizes, DOC, ())
 
 
 def tfidf_given_corpus_size(spark: SparkSession, folder: str, n_docs: int = 1_000_000) -> DataFrame:
     """TF-IDF per collection with a caller-supplied corpus size for every collection."""
     tables = TableFolder(spark, folder)
-    return scoring.tfidf(collection_counts(tables), n_docs, DOC, COLLECTION)
+    return scoring.tfidf(shared_counts(tables), n_docs, DOC, COLLECTION)
