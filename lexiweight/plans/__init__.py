@@ -12,7 +12,7 @@ from importlib import resources
 SQL_PACKAGES = ("lexiweight.plans", "lexiweight.streaming")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The DuckDB statement shipped for query ``name``."""
     for package in SQL_PACKAGES:
         candidate = resources.files(package).joinpath(f"{name}.sql")
@@ -21,7 +21,7 @@ def reference_sql(name: str) -> str:
     raise KeyError(name)
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     names = []
     for package in SQL_PACKAGES:
         names += [p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql")]

@@ -2,13 +2,13 @@ import itertools
 
 import numpy as np
 
-from lexiweight.plans import approx_queries, reference_sql
+from lexiweight.plans import approx_queries, expected_sql
 
 from .oracle import duckdb_result
 
 
 def _exact(sf001, name):
-    return duckdb_result(sf001, reference_sql(name))
+    return duckdb_result(sf001, expected_sql(name))
 
 
 def test_count_min_never_undercounts_and_stays_in_bound(spark, sf001):

@@ -1,6 +1,6 @@
 import pytest
 
-from lexiweight.plans import change_queries, reference_sql
+from lexiweight.plans import change_queries, expected_sql
 
 from .oracle import assert_same, duckdb_result
 
@@ -19,7 +19,7 @@ QUERIES = [
 
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_dir, name, scale):
+def test_matches_expected_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     got = getattr(change_queries, name)(spark, folder)
-    assert_same(got, duckdb_result(folder, reference_sql(name)))
+    assert_same(got, duckdb_result(folder, expected_sql(name)))

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from lexiweight.plans import reference_sql, stage_jobs
+from lexiweight.plans import expected_sql, stage_jobs
 from lexiweight.session import fresh_folder
 
 from .oracle import assert_same, duckdb_result
@@ -20,9 +20,9 @@ QUERIES = [
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_expected_sql(spark, sf001, name):
     got = getattr(stage_jobs, name)(spark, sf001)
-    assert_same(got, duckdb_result(sf001, reference_sql(name)))
+    assert_same(got, duckdb_result(sf001, expected_sql(name)))
 
 
 def test_count_lines_round_trip(spark, sf001):
