@@ -82,7 +82,8 @@ def term_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = TableFolder(spark, folder)
     stored = materialize(stats.document_term_counts(tables.corpus_files, tables.file_lines), "stored-counts")
-    return upsert_counts(stored, tables.corpus_files, tables.file_changes, tables.file_lines)
+    merged = upsert_counts(stored, tables.corpus_files, tables.file_changes, tables.file_lines)
+    return materialize(merged, "stored-counts")
 
 
 def upsert_counts(stored: DataFrame, listing: DataFrame, changes: DataFrame, file_lines: DataFrame) -> DataFrame:

@@ -23,3 +23,13 @@ def test_matches_expected_sql(spark, data_dir, name, scale):
     folder = f"{data_dir}/{scale}"
     got = getattr(change_queries, name)(spark, folder)
     assert_same(got, duckdb_result(folder, expected_sql(name)))
+
+
+def test_count_upsert_is_idempotent(spark, sf001):
+    from lexiweight.sources.tables import TableFolder
+
+    tables = TableFolder(spark, sf001)
+    once = change_queries.term_counts_upsert(spark, sf001)
+    twice = change_queries.upsert_counts(once, tables.corpus_files, tables.file_changes, tables.file_lines)
+    assert once.exceptAll(twice).count() == 0
+    assert twice.exceptAll(once).count() == 0
