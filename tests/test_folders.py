@@ -61,3 +61,10 @@ def test_stage_text_round_trip(spark, sf001):
     back = stages.count_records(stages.read_stage_text(spark, out, "counts"))
     assert back.count() == counts.count()
     assert stages.invalid_lines(stages.read_stage_text(spark, out, "counts")).count() == 0
+
+
+def test_command_line_scores_a_table_folder(spark, sf001):
+    out = fresh_folder(spark, "t-cli")
+    assert folder_jobs.main(["--tables", sf001, out]) == 0
+    assert spark.read.text(out).count() > 0
+    assert folder_jobs.main(["only-one-argument"]) == 2
