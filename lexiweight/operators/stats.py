@@ -93,6 +93,51 @@ def corpus_sizes(documents: DataFrame, group_cols: Sequence[str] = ("collection"
     return documents.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_docs"))
 
 
+# A key with more rows than this on the large side of a join counts as hot,
+# and its rows are spread over this many salted tasks.
+HOT_ROWS = 2_000_000
+SALTS = 64
+
+
+def attach(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    rows_per_key: str,
+    hot_rows: int = HOT_ROWS,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Joins one-row-per-key values (``per_key``) onto ``rows``, spreading hot keys.
+
+    ``rows_per_key`` is the column of ``per_key`` that says how many rows of
+    ``rows`` share the key (a document's distinct terms, a term's documents).
+    Keys above ``hot_rows`` are hot: their rows get a salt from a hash of the
+    whole row and their value is repeated once per salt, so one document or
+    term holding a third of all rows is joined by ``salts`` tasks instead of
+    one. The hot keys themselves are broadcast; there are at most
+    ``rows / hot_rows`` of them, a bound fixed by the data size and the
+    threshold, not by the number of keys.
+    """
+    keys = list(keys)
+    hot = per_key.filter(F.col(rows_per_key) > hot_rows).select(*keys).withColumn("_hot", F.lit(True))
+    salted_rows = rows.join(F.broadcast(hot), keys, "left").withColumn(
+        "_salt",
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    ).drop("_hot")
+    spread = per_key.join(F.broadcast(hot), keys, "left").withColumn(
+        "_salt",
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    return salted_rows.join(spread, [*keys, "_salt"]).drop("_salt")
+
+
+def document_sizes(counts: DataFrame, doc_cols: Sequence[str] = DOC_KEY) -> DataFrame:
+    """``doc_cols, doc_len, _terms``: the document length and its number of count rows."""
+    return counts.groupBy(*doc_cols).agg(
+        F.sum("term_count").cast("long").alias("doc_len"), F.count(F.lit(1)).alias("_terms")
+    )
+
+
 def term_frequencies(counts: DataFrame, doc_cols: Sequence[str] = DOC_KEY, strategy: str = "join") -> DataFrame:
     """Adds ``doc_len`` and ``tf = term_count / doc_len`` to each count row."""
     if strategy == "window":
@@ -100,7 +145,7 @@ def term_frequencies(counts: DataFrame, doc_cols: Sequence[str] = DOC_KEY, strat
             "doc_len", F.sum("term_count").over(Window.partitionBy(*doc_cols)).cast("long")
         )
     elif strategy == "join":
-        with_len = counts.join(document_lengths(counts, doc_cols), list(doc_cols))
+        with_len = attach(counts, document_sizes(counts, doc_cols), doc_cols, "_terms").drop("_terms")
     else:
         raise ValueError(f"unknown strategy {strategy!r}; use 'join' or 'window'")
     return with_len.withColumn("tf", F.col("term_count") / F.col("doc_len"))
@@ -115,10 +160,10 @@ def postings(
     """Each (document, term) count with ``doc_len`` and ``doc_freq`` attached.
 
     ``strategy="join"`` aggregates lengths and frequencies separately and joins
-    them back. Both aggregates combine partially before their shuffle, and
-    adaptive execution can broadcast a small side or split a hot key of the
-    large side, so a giant document or a term found in every document does not
-    land in one task. ``strategy="window"`` uses two unordered windows instead;
+    them back with :func:`attach`. Both aggregates combine partially before
+    their shuffle, adaptive execution can broadcast a side that turns out
+    small, and hot keys are salted, so a giant document or a term found in
+    every document does not land in one task. ``strategy="window"`` uses two unordered windows instead;
     it avoids the joins but sends each whole document and each whole term's
     postings to a single task.
     """
@@ -128,9 +173,9 @@ def postings(
         ).withColumn("doc_freq", F.count(F.lit(1)).over(Window.partitionBy(*group_cols, "term")))
     if strategy != "join":
         raise ValueError(f"unknown strategy {strategy!r}; use 'join' or 'window'")
-    lengths = document_lengths(counts, doc_cols)
+    with_len = attach(counts, document_sizes(counts, doc_cols), doc_cols, "_terms").drop("_terms")
     freqs = document_frequencies(counts, group_cols)
-    return counts.join(lengths, list(doc_cols)).join(freqs, [*group_cols, "term"])
+    return attach(with_len, freqs, [*group_cols, "term"], "doc_freq")
 
 
 def inverse_document_frequencies(freqs: DataFrame, sizes: DataFrame, group_cols: Sequence[str] = ("collection",)) -> DataFrame:
