@@ -25,5 +25,5 @@ def test_listing_scan_pushes_the_hidden_name_filter(spark, sf001):
 def test_scores_read_written_counts(spark, sf001):
     df = corpus_queries.tfidf_by_collection(spark, sf001)
     plan = _plan(df)
-    assert "Generate" not in plan
+    assert "regexp_extract_all" not in plan
     assert "counts-" in plan
