@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from lexiweight.functions.text import term_of, token_array
-from lexiweight.sources.corpus import DOC_KEY, distinct_lines, visible_documents
+from lexiweight.sources.corpus import DOC_KEY, distinct_lines, is_hidden
 
 
 def tokens(lines: DataFrame, key_cols: Sequence[str] = DOC_KEY) -> DataFrame:
@@ -66,7 +66,21 @@ def document_term_counts(listing: DataFrame, file_lines: DataFrame) -> DataFrame
     so the join moves one row per (file, term) instead of one per line.
     """
     per_file = term_counts(distinct_lines(file_lines), ["file_id"])
-    return per_file.join(visible_documents(listing), "file_id").select(
+    documents = listing.filter(~is_hidden("file_name"))
+    return counts_of_paths(per_file, documents)
+
+
+def counts_of_paths(per_file: DataFrame, documents: DataFrame) -> DataFrame:
+    """Attaches ``file_id, term, term_count`` rows to the paths holding each file.
+
+    A giant file has one row per distinct term; files the listing reports as
+    larger than :data:`HOT_BYTES` are salted like any hot key (see
+    :func:`attach`). The listed size only steers the work, so a missing or
+    stale size changes how rows are spread, never the result.
+    """
+    size = F.coalesce(F.col("size_bytes"), F.lit(0)) if "size_bytes" in documents.columns else F.lit(0)
+    paths = documents.select("collection", "file_name", "file_id", size.cast("long").alias("_bytes"))
+    return attach(per_file, paths, ["file_id"], "_bytes", hot_rows=HOT_BYTES).select(
         "collection", "file_name", "term", "term_count"
     )
 
@@ -97,6 +111,8 @@ def corpus_sizes(documents: DataFrame, group_cols: Sequence[str] = ("collection"
 # and its rows are spread over this many salted tasks.
 HOT_ROWS = 2_000_000
 SALTS = 64
+# A listed file larger than this is treated as hot when its counts join its paths.
+HOT_BYTES = 256 * 1024 * 1024
 
 
 def attach(
@@ -119,7 +135,7 @@ def attach(
     threshold, not by the number of keys.
     """
     keys = list(keys)
-    hot = per_key.filter(F.col(rows_per_key) > hot_rows).select(*keys).withColumn("_hot", F.lit(True))
+    hot = per_key.filter(F.col(rows_per_key) > hot_rows).select(*keys).distinct().withColumn("_hot", F.lit(True))
     salted_rows = rows.join(F.broadcast(hot), keys, "left").withColumn(
         "_salt",
         F.when(F.col("_hot"), F.pmod(F.xxhash64(*rows.columns), F.lit(salts))).otherwise(F.lit(0)).cast("int"),

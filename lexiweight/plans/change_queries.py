@@ -37,7 +37,7 @@ def version_counts(file_lines: DataFrame, versions: DataFrame | None = None) ->
 
 def path_counts(per_version: DataFrame, listing: DataFrame) -> DataFrame:
     """``collection, file_name, term, term_count`` for the visible paths of ``listing``."""
-    return per_version.join(visible_documents(listing), "file_id").select(*DOC, "term", "term_count")
+    return stats.counts_of_paths(per_version, listing.filter(~is_hidden("file_name")))
 
 
 def scores_of(listing: DataFrame, file_lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ def _plan(df) -> str:
 def test_counting_tokenizes_once_without_python(spark, sf001):
     counts = corpus_queries.collection_counts(TableFolder(spark, sf001))
     plan = _plan(counts)
-    assert plan.count("Generate") == 1
+    assert plan.count("Generate explode(coalesce(regexp_extract_all") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "partial_count" in plan
 

@@ -47,3 +47,20 @@ def test_postings_with_hot_keys(spark):
     windowed = windowed[default.columns].sort_values(["file_name", "term"]).reset_index(drop=True)
     assert default.equals(windowed)
     assert (default.loc[default.term == "hot", "doc_freq"] == 40).all()
+
+
+def test_giant_file_counts_reach_every_path(spark):
+    # Made-up listing: one file reports a huge size, and two paths hold that same file.
+    per_file = spark.range(5_000).select(
+        F.lit(1).cast("long").alias("file_id"),
+        F.concat(F.lit("t"), F.col("id").cast("string")).alias("term"),
+        F.lit(2).cast("long").alias("term_count"),
+    ).unionByName(spark.createDataFrame([(2, "x", 1)], "file_id long, term string, term_count long"))
+    documents = spark.createDataFrame(
+        [("c", "big.txt", 1, 10**12), ("c", "copy.txt", 1, 10**12), ("c", "old.txt", 1, None), ("c", "small.txt", 2, 10)],
+        "collection string, file_name string, file_id long, size_bytes long",
+    )
+    got = stats.counts_of_paths(per_file, documents)
+    plain = per_file.join(documents, "file_id").select("collection", "file_name", "term", "term_count")
+    assert got.count() == plain.count() == 15_001
+    assert got.exceptAll(plain).count() == 0
