@@ -1,10 +1,13 @@
 """Classes of similar items from shared keys, without comparing all items of a key.
 
 Similar items share at least one key with high probability, or for certain, as the
-caller's keys promise. Per key one item leads and the others are compared with it.
-Verified links join items into classes. Only where items of one key still lie in
-different classes are they compared with each other, so that no link between classes
-is lost; a large group of copies costs as many comparisons as it has members.
+caller's keys promise. Per key the item that shares most with others leads, and the
+others are compared with it: of many edited copies that is the original. Verified links
+join items into classes. Items that are not in their leader's class are then compared
+with ``LOOKED_AT`` further items of the key. One such round covers every key
+of up to ``LOOKED_AT + 1`` items; larger keys get more rounds, each with twice as many
+other items, for as long as a round still joins two classes. The work per round grows with the number of items,
+not with the square of a key's size.
 """
 
 from __future__ import annotations
@@ -12,11 +15,12 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from lexiweight.session import materialize
 
-STAR_ROUNDS = 2
+LOOKED_AT = 8
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -46,22 +50,25 @@ def shared_keys(members: DataFrame) -> DataFrame:
     return materialize(members.join(shared, "key").distinct(), "members")
 
 
-def _stars(members: DataFrame, seed: int) -> DataFrame:
-    """Pairs of every member with the leader of its key; keys choose their leaders independently."""
-    draw = F.xxhash64(F.lit(seed), "key", "id")
-    leaders = materialize(members.groupBy("key").agg(F.min(F.struct(draw.alias("draw"), "id"))["id"].alias("leader")), "leaders")
-    return members.join(leaders, "key").filter(F.col("id") != F.col("leader")).select(
-        F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")
-    )
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """``key, id, leader``: the leader is the item whose keys have the most items in all."""
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    shared = members.join(materialize(sizes, "key-sizes"), "key").groupBy("id").agg(F.sum("n").alias("shared"))
+    ranked = members.join(materialize(shared, "shared-by-item"), "id")
+    leaders = ranked.groupBy("key").agg(F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("most"))
+    leaders = materialize(leaders.select("key", (-F.col("most.id")).alias("leader")), "leaders")
+    return materialize(members.join(leaders, "key"), "led-members")
 
 
-def _mixed(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``key, id, label`` of the keys whose members lie in different classes."""
-    labelled = members.select("key", "id").join(labels, "id", "left").select("key", "id", F.coalesce("label", "id").alias("label"))
-    labelled = materialize(labelled, "labelled")
-    mixed = labelled.groupBy("key").agg(F.min("label").alias("first"), F.max("label").alias("last"))
-    mixed = materialize(mixed.filter(F.col("first") < F.col("last")).select("key"), "mixed-keys")
-    return materialize(labelled.join(mixed, "key"), "mixed")
+def _ordered_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _outsiders(led: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``led`` whose item is not in its leader's class, with that item's class ``own``."""
+    own = led.join(labels, "id", "left").withColumn("own", F.coalesce("label", "id")).drop("label")
+    main = own.join(labels.withColumnRenamed("id", "leader"), "leader", "left")
+    return main.filter(F.col("own") != F.coalesce("label", "leader")).drop("label")
 
 
 def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
@@ -70,24 +77,27 @@ def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -
     ``verify`` takes distinct pairs ``a < b`` and returns those that are similar.
     ``labels`` has ``id, label`` for every linked id, ``links`` the verified pairs.
     """
-    links = checked = None
-    mixed = members
-    for round_no in range(STAR_ROUNDS + 1):
-        if round_no < STAR_ROUNDS:
-            pairs = _stars(mixed, round_no)
-        else:
-            left, right = mixed.toDF("key", "a", "label_a"), mixed.toDF("key", "b", "label_b")
-            pairs = left.join(right, "key").filter(F.col("label_a") != F.col("label_b")).filter(F.col("a") < F.col("b"))
-        pairs = pairs.select("a", "b").distinct()
-        if checked is not None:
-            pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
-        found = materialize(verify(pairs), "verified")
-        links = found if links is None else links.union(found)
-        checked = pairs if checked is None else checked.union(pairs)
+    led = _with_leaders(members)
+    links = materialize(verify(_ordered_pairs(led.filter(F.col("id") != F.col("leader")), "id", "leader")), "verified")
+    labels = components(links)
+    apart = materialize(_outsiders(led, labels), "outsiders")
+    # Two items of a key are covered already: the leader and the outsider itself.
+    crowded = led.join(apart.select("key").distinct(), "key", "left_semi")
+    by_draw = W.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id")
+    placed = crowded.select("key", "id", "leader", (F.row_number().over(by_draw) - 1).alias("place"))
+    sizes = placed.groupBy("key").agg((F.max("place") + 1).alias("n"))
+    placed = materialize(placed.join(sizes, "key").filter(F.col("n") > 2), "placed-members")
+    done, width = 0, LOOKED_AT
+    while True:
+        steps = F.explode(F.sequence(F.lit(done + 1), F.lit(done + width))).alias("step")
+        asking = _outsiders(placed, labels).select("key", F.col("id").alias("asks"), "own", "place", "n", steps)
+        asking = asking.filter(F.col("step") < F.col("n")).withColumn("place", F.pmod(F.col("place") + F.col("step"), "n"))
+        pairs = asking.drop("n", "step").join(placed.drop("n"), ["key", "place"]).filter(F.col("id") != F.col("leader"))
+        # Only a link between two classes brings news.
+        pairs = pairs.join(labels, "id", "left").filter(F.col("own") != F.coalesce("label", "id"))
+        found = materialize(verify(_ordered_pairs(pairs, "asks", "id")), "verified")
+        if found.isEmpty():
+            return labels, links
+        links = links.union(found).distinct()
         labels = components(links)
-        if round_no < STAR_ROUNDS:
-            mixed = _mixed(mixed, labels)
-            if mixed.isEmpty():
-                break
-    return labels, links
+        done, width = done + width, 2 * width
