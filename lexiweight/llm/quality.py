@@ -75,11 +75,11 @@ def bucket_log_ratios(documents: DataFrame, trusted: DataFrame, n_buckets: int =
         "bucket", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n", "n_trusted")]
     )
     totals = counts.agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted"))
-    total = F.lit(n_buckets) + totals.select("n").scalar()
-    total_trusted = F.lit(n_buckets) + totals.select("n_trusted").scalar()
-    ratio = F.log((F.col("n_trusted") + 1) / total_trusted) - F.log((F.col("n") + 1) / total)
-    known = totals.select("n_trusted").scalar() > 0
-    return counts.select("bucket", F.when(known, ratio).otherwise(F.lit(0.0)).alias("log_ratio"))
+    # Trusted features that a bucket would have if trusted text were like the whole corpus. One is
+    # added to this and to the true count, so buckets with little evidence say little.
+    share = F.coalesce(totals.select(F.col("n_trusted") / F.greatest("n", F.lit(1))).scalar(), F.lit(0.0))
+    ratio = F.log((F.col("n_trusted") + 1) / (F.col("n") * share + 1))
+    return counts.select("bucket", ratio.alias("log_ratio"))
 
 
 def _covered_words(starts: Column) -> Column:
