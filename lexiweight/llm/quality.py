@@ -134,6 +134,9 @@ def quality_verdicts(
     score = F.aggregate(
         _buckets(n_buckets), F.lit(0.0), lambda acc, b: acc + F.get(F.col("weights"), b)
     ) / F.greatest(2 * n, F.lit(1))
+    # The condition always holds, but keeps the optimizer from moving a caller's filter below this
+    # step, where it would compute all the arrays anew for every element that a lambda looks up.
+    score = F.when(F.monotonically_increasing_id() >= 0, score)
     n_repeat = F.coalesce(_covered_words(F.col("starts")), F.lit(0).cast("long"))
     measured = read.withColumn("weights", weights.scalar()).select(
         *keep,

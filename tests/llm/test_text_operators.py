@@ -121,7 +121,7 @@ def test_quality_rules(spark, documents, nothing):
     assert found[6].n_words == 0 and found[6].base_failed
     assert (found[15].n_symbols, found[8].word_chars) == (6, 0)
     kept = quality.keep_good_documents(documents, quality.trusted_ids(labels))
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {i for i, r in found.items() if r.kept}
     assert quality.quality_verdicts(nothing, quality.trusted_ids(labels.limit(0))).count() == 0
 
 
