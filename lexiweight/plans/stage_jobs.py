@@ -8,6 +8,8 @@ the run's corpus size, because empty documents leave no trace in a stage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,8 +157,10 @@ def resume_runs(
     ``state`` is a folder of run records (``run_id, status``) that this job
     appends to: runs it finishes are recorded as ``finished``, runs it cannot
     score (no positive corpus size) as ``refused``. A run already recorded as
-    finished is never redone, so starting the job again is safe. Each resumed
-    run's report goes to ``reports/run_id=<id>/``.
+    finished is never redone, so the job can be started again with the same
+    folders. Every start that finds work writes to its own new folder,
+    ``reports/start-<random name>/run_id=<id>/``, which the run's record names in
+    ``report``; what a broken start left behind is named nowhere and its runs are done anew.
 
     Returns the scores of the runs resumed now and the runs refused now.
     """
@@ -178,23 +182,25 @@ def resume_runs(
     from_counts = score_counts(stages.run_counts(lines), sizes)
     from_freqs = score_frequencies(stages.run_frequencies(lines), sizes)
     scores = materialize(from_counts.unionByName(from_freqs), "resumed-scores")
-    write_report_lines(scores, "run_id", "doc", reports)
-    finished = sizes.select("run_id", F.lit("finished").alias("status"), F.lit(None).cast("string").alias("reason"))
-    finished.unionByName(refused).write.mode("append").parquet(state)
+    if not runs.isEmpty():
+        report = f"{reports.rstrip('/')}/start-{uuid.uuid4().hex}"
+        write_report_lines(scores, "run_id", "doc", report)
+        nothing = F.lit(None).cast("string")
+        finished = sizes.select("run_id", F.lit("finished").alias("status"), nothing.alias("reason"), F.lit(report).alias("report"))
+        finished.unionByName(refused.withColumn("report", nothing)).write.mode("append").parquet(state)
     return {"scores": scores, "refused": refused}
 
 
 def resume_stopped_runs(spark: SparkSession, folder: str) -> DataFrame:
-    """Restarts every unfinished run from its last completed stage and finishes its report."""
+    """Restarts every unfinished run from its last completed stage and finishes its report.
+
+    The job is started twice on the same folders, as after a lost connection; the
+    second start finds the runs finished and adds nothing.
+    """
     tables = TableFolder(spark, folder)
-    result = resume_runs(
-        spark,
-        tables.stage_lines,
-        tables.scoring_runs,
-        fresh_folder(spark, "run-state"),
-        fresh_folder(spark, "resumed-reports"),
-    )
-    return result["scores"]
+    state, reports = fresh_folder(spark, "run-state"), fresh_folder(spark, "resumed-reports")
+    starts = [resume_runs(spark, tables.stage_lines, tables.scoring_runs, state, reports) for _ in range(2)]
+    return starts[0]["scores"].unionByName(starts[1]["scores"])
 
 
 # -- whole scoring job over a table folder ---------------------------------------------

@@ -49,11 +49,13 @@ def test_resume_twice_does_not_redo(spark, sf001):
     from lexiweight.sources.tables import TableFolder
 
     tables = TableFolder(spark, sf001)
-    state = fresh_folder(spark, "t-state")
-    first = stage_jobs.resume_runs(spark, tables.stage_lines, tables.scoring_runs, state, fresh_folder(spark, "t-rep"))
+    state, reports = fresh_folder(spark, "t-state"), fresh_folder(spark, "t-rep")
+    files = lambda: sorted((os.path.join(d, f), os.path.getmtime(os.path.join(d, f))) for d, _, names in os.walk(reports) for f in names)
+    first = stage_jobs.resume_runs(spark, tables.stage_lines, tables.scoring_runs, state, reports)
     assert first["scores"].count() > 0
-    second = stage_jobs.resume_runs(spark, tables.stage_lines, tables.scoring_runs, state, fresh_folder(spark, "t-rep"))
-    assert second["scores"].count() == 0
+    written = files()
+    second = stage_jobs.resume_runs(spark, tables.stage_lines, tables.scoring_runs, state, reports)
+    assert second["scores"].count() == 0 and written and files() == written
     statuses = spark.read.parquet(state).groupBy("status").count().collect()
     assert {r["status"] for r in statuses} <= {"finished", "refused"}
 
@@ -75,3 +77,14 @@ def test_report_lines_are_numbered_and_written_in_order(spark, sf001):
         assert written == list(group["line"])
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
         stage_jobs.score_listing_report(spark, sf001, out)
+
+
+def test_lines_with_a_trailing_break_are_malformed(spark):
+    from lexiweight.sources.stages import count_records, invalid_lines
+
+    # Made-up stored lines that end in a stray line break.
+    rows = [(1, "counts", "p", i, f"a#b\t5{end}") for i, end in enumerate(("", "\r", "\n", "\r\n"))]
+    rows += [(1, "frequencies", "p", i, f"a#b\t5/9{end}") for i, end in enumerate(("", "\r", "\n"))]
+    lines = spark.createDataFrame(rows, "run_id bigint, stage string, part_file string, line_no bigint, line string")
+    assert invalid_lines(lines).count() == 5
+    assert count_records(lines).count() == 1
