@@ -57,8 +57,5 @@ def count_min_estimates(terms: DataFrame, sketch: DataFrame, group_cols: Sequenc
 
 def minhash_signatures(pairs: DataFrame, doc_cols: Sequence[str], n_hashes: int) -> DataFrame:
     """``doc_cols, signature``: per document the minimum of each seeded hash over its terms."""
-    hashed = pairs.select(*doc_cols, F.posexplode(_hashes(F.col("term"), n_hashes, 1000)).alias("i", "h"))
-    mins = hashed.groupBy(*doc_cols, "i").agg(F.min("h").alias("h"))
-    return mins.groupBy(*doc_cols).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("i", "h"))), lambda s: s["h"]).alias("signature")
-    )
+    least = [F.min(F.xxhash64("term", F.lit(1000 + i))) for i in range(n_hashes)]
+    return pairs.groupBy(*doc_cols).agg(F.array(*least).alias("signature"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lexiweight.operators import sketches, stats
 from lexiweight.plans.corpus_queries import collection_counts, collection_sizes
 from lexiweight.sources.corpus import visible_documents
+from lexiweight.session import materialize
 from lexiweight.sources.tables import TableFolder
 
 DOC = ("collection", "file_name")
@@ -112,46 +113,37 @@ def sampled_idf_estimate(spark: SparkSession, folder: str, fraction: float = 0.2
 def similar_pairs_by_minhash(counts: DataFrame, bands: int = BANDS, rows: int = ROWS_PER_BAND, min_jaccard: float = MIN_JACCARD) -> DataFrame:
     """``collection, file_name_a, file_name_b, jaccard_est`` for documents whose term sets overlap strongly.
 
-    Documents whose signatures agree on a whole band share a bucket. Each
-    bucket links its members to its smallest member only, so a bucket of k
-    documents yields k - 1 candidates, never k * (k - 1) / 2; documents of one
-    bucket are connected through that member. Candidates are kept when their
-    signatures agree on at least ``min_jaccard`` of the positions.
+    Documents with equal signatures are copies: each is linked to the first of them,
+    which stands for all and has the same matches. Of the others, all that agree on a
+    whole band are compared, and kept when their signatures agree on at least
+    ``min_jaccard`` of the positions. The compared rows are read from a written table,
+    so adaptive execution can split a large bucket over tasks.
     """
-    signatures = sketches.minhash_signatures(counts.select(*DOC, "term"), DOC, bands * rows)
-    banded = signatures.select(
-        *DOC,
-        "signature",
-        F.posexplode(
-            F.transform(
-                F.sequence(F.lit(0), F.lit(bands - 1)),
-                lambda b: F.xxhash64(F.slice("signature", b * rows + 1, rows)),
-            )
-        ).alias("band", "bucket"),
+    signatures = materialize(sketches.minhash_signatures(counts.select(*DOC, "term"), DOC, bands * rows), "signatures")
+    firsts = materialize(
+        signatures.groupBy("collection", "signature").agg(F.min("file_name").alias("file_name_a")), "distinct-signatures"
     )
-    leaders = banded.groupBy("collection", "band", "bucket").agg(F.min("file_name").alias("leader"))
-    links = (
-        banded.join(leaders, ["collection", "band", "bucket"])
-        .filter(F.col("file_name") != F.col("leader"))
-        .select("collection", "file_name", "leader")
-        .distinct()
+    copies = (
+        signatures.join(firsts, ["collection", "signature"])
+        .filter(F.col("file_name") != F.col("file_name_a"))
+        .select("collection", "file_name_a", F.col("file_name").alias("file_name_b"), F.lit(1.0).alias("jaccard_est"))
     )
-    lead_sig = signatures.select("collection", F.col("file_name").alias("leader"), F.col("signature").alias("lead_signature"))
-    scored = links.join(signatures, list(DOC)).join(lead_sig, ["collection", "leader"]).withColumn(
-        "jaccard_est",
-        F.aggregate(
-            F.zip_with("signature", "lead_signature", lambda x, y: F.when(x == y, 1).otherwise(0)),
-            F.lit(0),
-            lambda acc, v: acc + v,
-        )
-        / F.lit(bands * rows),
+    band_hashes = F.transform(
+        F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.xxhash64(F.slice("signature", b * rows + 1, rows))
     )
-    return scored.filter(F.col("jaccard_est") >= min_jaccard).select(
-        "collection",
-        F.least("file_name", "leader").alias("file_name_a"),
-        F.greatest("file_name", "leader").alias("file_name_b"),
-        "jaccard_est",
+    banded = firsts.select("collection", "file_name_a", "signature", F.posexplode(band_hashes).alias("band", "bucket"))
+    banded = materialize(banded, "signature-bands")
+    others = banded.withColumnsRenamed({"file_name_a": "file_name_b", "signature": "other"})
+    agreeing = F.size(F.filter(F.zip_with("signature", "other", lambda x, y: x == y), lambda same: same))
+    matches = (
+        banded.join(others, ["collection", "band", "bucket"])
+        .filter(F.col("file_name_a") < F.col("file_name_b"))
+        .withColumn("jaccard_est", agreeing / F.lit(bands * rows))
+        .filter(F.col("jaccard_est") >= min_jaccard)
+        .select("collection", "file_name_a", "file_name_b", "jaccard_est")
+        .distinct()
     )
+    return matches.unionByName(copies)
 
 
 def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:

@@ -88,3 +88,15 @@ def test_minhash_pairs_against_brute_force(spark):
             assert find(x) == find(y), (x, y)
         if jaccard < 0.2:
             assert not ((got["file_name_a"] == min(x, y)) & (got["file_name_b"] == max(x, y))).any()
+
+
+def test_minhash_pairs_do_not_depend_on_the_smallest_member(spark):
+    # Made-up term sets: every document of the pair p, q and its copy r must be linked, whatever else shares a bucket.
+    base = [f"w{i}" for i in range(60)]
+    docs = {"a": base[:45] + [f"x{i}" for i in range(15)], "p": base, "q": base[1:], "r": base[1:]}
+    docs |= {f"b{k}": base[: 30 + k] + [f"y{k}{i}" for i in range(30 - k)] for k in range(12)}
+    rows = [("k", d, t, 1) for d, terms in docs.items() for t in terms]
+    counts = spark.createDataFrame(rows, "collection string, file_name string, term string, term_count long")
+    got = {(r.file_name_a, r.file_name_b) for r in approx_queries.similar_pairs_by_minhash(counts).collect()}
+    # With equal signatures all three are copies of the first.
+    assert ("p", "q") in got and got & {("q", "r"), ("p", "r")}
