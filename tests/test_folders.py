@@ -68,3 +68,15 @@ def test_command_line_scores_a_table_folder(spark, sf001):
     assert folder_jobs.main(["--tables", sf001, out]) == 0
     assert spark.read.text(out).count() > 0
     assert folder_jobs.main(["only-one-argument"]) == 2
+
+
+def test_folder_scores_take_a_given_corpus_size(spark, tmp_path):
+    (tmp_path / "k").mkdir()
+    for name, text in (("a.txt", "one two"), ("b.txt", "one"), ("empty.txt", "")):
+        (tmp_path / "k" / name).write_text(text)
+    counted = {(r.file_name, r.term): r.idf for r in folder_jobs.folder_scores(spark, str(tmp_path)).collect()}
+    given = folder_jobs.folder_scores(spark, str(tmp_path), n_docs=10)
+    assert counted[("a.txt", "two")] == 3.0
+    assert {(r.file_name, r.term): r.idf for r in given.collect()}[("a.txt", "two")] == 10.0
+    # Scoring reads the stored counts, not the text.
+    assert "Scan text" not in given._jdf.queryExecution().toString()
