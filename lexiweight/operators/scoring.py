@@ -48,9 +48,7 @@ def score(
     are left out, since their scores are undefined.
     """
     if isinstance(n_docs, DataFrame):
-        sizes = n_docs.select(*group_cols, F.col("n_docs").cast("long").alias("n_docs")).filter(
-            F.col("n_docs") > 0
-        )
+        sizes = _positive_sizes(n_docs, group_cols)
         if group_cols:
             with_size = postings.join(sizes, list(group_cols))
         else:
@@ -58,9 +56,17 @@ def score(
             with_size = postings.withColumn("n_docs", sizes.select("n_docs").scalar())
     else:
         with_size = postings.withColumn("n_docs", F.lit(check_corpus_size(n_docs)).cast("long"))
-    tf = F.col("term_count") / F.col("doc_len")
+    return _weighted(with_size)
+
+
+def _positive_sizes(sizes: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    return sizes.select(*group_cols, F.col("n_docs").cast("long").alias("n_docs")).filter(F.col("n_docs") > 0)
+
+
+def _weighted(postings: DataFrame) -> DataFrame:
+    """Adds ``tf, idf, tf_idf`` to postings that carry ``n_docs`` too."""
     return (
-        with_size.withColumn("tf", tf)
+        postings.withColumn("tf", F.col("term_count") / F.col("doc_len"))
         .withColumn("idf", F.col("n_docs") / F.col("doc_freq"))
         .withColumn("tf_idf", tf_idf_of(F.col("tf"), F.col("n_docs"), F.col("doc_freq")))
     )
@@ -74,5 +80,8 @@ def tfidf(
     strategy: str = "join",
 ) -> DataFrame:
     """``doc_cols, term, tf, idf, tf_idf`` from term counts and corpus sizes."""
-    scored = score(attach_postings(counts, doc_cols, group_cols, strategy), n_docs, group_cols)
+    if isinstance(n_docs, DataFrame) and group_cols:
+        scored = _weighted(attach_postings(counts, doc_cols, group_cols, strategy, _positive_sizes(n_docs, group_cols)))
+    else:
+        scored = score(attach_postings(counts, doc_cols, group_cols, strategy), n_docs, group_cols)
     return scored.select(*doc_cols, "term", *SCORE_COLUMNS)

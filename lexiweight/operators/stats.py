@@ -44,6 +44,15 @@ def terms(token_rows: DataFrame) -> DataFrame:
     return token_rows.withColumn("term", term_of("token"))
 
 
+def term_occurrences(lines: DataFrame, key_cols: Sequence[str] = DOC_KEY) -> DataFrame:
+    """``key_cols, term``: one row per token of lines carrying ``key_cols`` and ``line``."""
+    return (
+        lines.select(*key_cols, F.explode(token_array("line")).alias("token"))
+        .filter(F.col("token").isNotNull())
+        .select(*key_cols, term_of("token").alias("term"))
+    )
+
+
 def term_counts(lines: DataFrame, key_cols: Sequence[str] = DOC_KEY) -> DataFrame:
     """``key_cols, term, term_count`` from lines carrying ``key_cols`` and ``line``.
 
@@ -51,12 +60,7 @@ def term_counts(lines: DataFrame, key_cols: Sequence[str] = DOC_KEY) -> DataFram
     break separates tokens. The aggregate runs partially before its shuffle,
     so each task ships one row per distinct term it saw, not one per token.
     """
-    occurrences = (
-        lines.select(*key_cols, F.explode(token_array("line")).alias("token"))
-        .filter(F.col("token").isNotNull())
-        .select(*key_cols, term_of("token").alias("term"))
-    )
-    return occurrences.groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("term_count"))
+    return term_occurrences(lines, key_cols).groupBy(*key_cols, "term").agg(F.count(F.lit(1)).alias("term_count"))
 
 
 def document_term_counts(listing: DataFrame, file_lines: DataFrame) -> DataFrame:
@@ -172,9 +176,14 @@ def postings(
     doc_cols: Sequence[str] = DOC_KEY,
     group_cols: Sequence[str] = ("collection",),
     strategy: str = "join",
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Each (document, term) count with ``doc_len`` and ``doc_freq`` attached.
 
+    With ``sizes`` (``group_cols, n_docs``) the corpus size comes along with the document
+    frequency, so that postings are never shuffled by corpus alone; postings of a corpus
+    without a size are left out.
+
     ``strategy="join"`` aggregates lengths and frequencies separately and joins
     them back with :func:`attach`. Both aggregates combine partially before
     their shuffle, adaptive execution can broadcast a side that turns out
@@ -184,13 +193,16 @@ def postings(
     postings to a single task.
     """
     if strategy == "window":
-        return counts.withColumn(
+        attached = counts.withColumn(
             "doc_len", F.sum("term_count").over(Window.partitionBy(*doc_cols)).cast("long")
         ).withColumn("doc_freq", F.count(F.lit(1)).over(Window.partitionBy(*group_cols, "term")))
+        return attached if sizes is None else attached.join(sizes, list(group_cols))
     if strategy != "join":
         raise ValueError(f"unknown strategy {strategy!r}; use 'join' or 'window'")
     with_len = attach(counts, document_sizes(counts, doc_cols), doc_cols, "_terms").drop("_terms")
     freqs = document_frequencies(counts, group_cols)
+    if sizes is not None:
+        freqs = freqs.join(sizes, list(group_cols))
     return attach(with_len, freqs, [*group_cols, "term"], "doc_freq")
 
 

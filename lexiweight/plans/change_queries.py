@@ -31,7 +31,9 @@ def version_counts(file_lines: DataFrame, versions: DataFrame | None = None) ->
     """``file_id, term, term_count`` per stored version; only ``versions`` when given."""
     lines = distinct_lines(file_lines)
     if versions is not None:
-        lines = lines.join(versions.select("file_id").distinct(), "file_id", "left_semi")
+        # Written first, so that Spark knows the list's size: a short one filters lines as they are read.
+        wanted = materialize(versions.select("file_id").distinct(), "wanted-versions")
+        lines = lines.join(wanted, "file_id", "left_semi")
     return stats.term_counts(lines, ["file_id"])
 
 
