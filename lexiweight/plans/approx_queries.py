@@ -22,10 +22,13 @@ COLLECTION = ("collection",)
 # Count-min error bound as a share of (document, term) pairs, and rows of counters.
 SKETCH_EPSILON = 0.001
 SKETCH_DEPTH = 5
-# Relative standard deviation asked of HyperLogLog, and rank error of the quantile summary.
-DISTINCT_RSD = 0.005
+# HyperLogLog registers as a power of two (16 give a relative error of about 0.4%), and rank
+# error of the quantile summary.
+DISTINCT_LOG_REGISTERS = 16
 QUANTILES = (0.5, 0.9, 0.99)
 QUANTILE_ACCURACY = 10_000
+# Steps in which a sampled share of documents is measured.
+SAMPLE_STEPS = 1_000_000
 # Share of documents a term must reach to count as frequent.
 FREQUENT_SHARE = 0.01
 # MinHash banding: bands times rows per band hashes per document.
@@ -44,10 +47,18 @@ def approx_document_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct terms per collection, estimated with HyperLogLog."""
+    """Distinct terms per collection, estimated with HyperLogLog.
+
+    Each file's terms go into a sketch where they are read, so only sketches are
+    shuffled; a line delivered twice changes none. Terms enter as hashes, since a
+    sketch skips empty strings.
+    """
     tables = TableFolder(spark, folder)
-    estimates = collection_counts(tables).groupBy("collection").agg(
-        F.approx_count_distinct("term", DISTINCT_RSD).cast("double").alias("n_terms_est")
+    hashed = stats.term_occurrences(tables.file_lines, ["file_id"]).select("file_id", F.xxhash64("term").alias("term"))
+    sketched = hashed.groupBy("file_id").agg(F.hll_sketch_agg("term", DISTINCT_LOG_REGISTERS).alias("sketch"))
+    documents = visible_documents(tables.corpus_files).select("collection", "file_id")
+    estimates = sketched.join(documents, "file_id").groupBy("collection").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("n_terms_est")
     )
     return collection_sizes(tables).join(estimates, "collection", "left").select(
         "collection", F.coalesce("n_terms_est", F.lit(0.0)).alias("n_terms_est")
@@ -92,14 +103,17 @@ def approx_frequent_terms(spark: SparkSession, folder: str, share: float = FREQU
 def sampled_idf_estimate(spark: SparkSession, folder: str, fraction: float = 0.25, seed: int = 17) -> DataFrame:
     """Each term's idf per collection estimated from a random sample of its documents.
 
+    A hash of ``file_id`` decides, so lines of other files are dropped at the scan and
+    the choice does not depend on how the tables are stored.
     Columns: ``collection, term, n_sampled, doc_freq_sampled, idf_est``, with
     ``idf_est = n_sampled / doc_freq_sampled`` over the sampled documents
     (empty ones included), the same ratio the full corpus would give.
     """
     tables = TableFolder(spark, folder)
-    docs = visible_documents(tables.corpus_files).sample(fraction=fraction, seed=seed)
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "file_id"), F.lit(SAMPLE_STEPS)) < round(fraction * SAMPLE_STEPS)
+    docs = visible_documents(tables.corpus_files).filter(drawn)
     sizes = stats.corpus_sizes(docs, COLLECTION).withColumnRenamed("n_docs", "n_sampled")
-    counts = stats.document_term_counts(docs, tables.file_lines)
+    counts = stats.document_term_counts(docs, tables.file_lines.filter(drawn))
     freqs = stats.document_frequencies(counts, COLLECTION).withColumnRenamed("doc_freq", "doc_freq_sampled")
     return freqs.join(sizes, "collection").select(
         "collection",
