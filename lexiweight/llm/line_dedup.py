@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiweight.llm.linking import link_members, shared_keys
+from lexiweight.llm.linking import link_members, outline, shared_keys
 from lexiweight.llm.texts import packed, salted, text_or_empty
 from lexiweight.session import materialize
 from lexiweight.sources.tables import table_path
@@ -92,6 +93,20 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(near, pa.bool_()))
 
 
+def letter_pairs(line: str) -> np.ndarray:
+    """A number for every two neighbouring characters; one edit takes away at most two and adds at most two."""
+    letters = np.frombuffer(line.encode("utf-32-le"), np.uint32)
+    return letters[:-1] * np.uint32(31) + letters[1:]
+
+
+def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = batch.column(1).to_pylist()
+        bits = [outline(letter_pairs(line)) for line in lines]
+        columns = [batch.column(0), pa.array(map(len, lines), pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["id", "size", "bits"])
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, repeated``: the numbers, from 0, of lines that copy an earlier one; only documents that have some."""
     lines = documents.select("doc_id", F.posexplode(F.split(text_or_empty(F.col("text")), "\n")).alias("line_no", "line"))
@@ -105,7 +120,10 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
         return both.select("a", "b", "line_a", "line_b").mapInArrow(_verified, "a bigint, b bigint")
 
-    labels, _ = link_members(members, verify)
+    def outlines(ids: DataFrame) -> DataFrame:
+        return texts.select("id", "line").join(ids, "id", "left_semi").mapInArrow(_outlined, "id bigint, size bigint, bits array<bigint>")
+
+    labels, _ = link_members(members, verify, outlines, lambda m, n: F.lit(4 * MAX_EDITS))
     # Lines without near copies are told apart by 128 bits.
     classes = places.join(labels, "id", "left").select(
         "doc_id", "line_no", F.coalesce("label", "id").alias("class"), F.when(F.col("label").isNull(), F.col("check")).otherwise(0).alias("check")

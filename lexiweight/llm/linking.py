@@ -3,24 +3,45 @@
 Similar items share at least one key with high probability, or for certain, as the
 caller's keys promise. Per key the item that shares most with others leads, and the
 others are compared with it: of many edited copies that is the original. Verified links
-join items into classes. Items that are not in their leader's class are then compared
-with ``LOOKED_AT`` further items of the key. One such round covers every key
-of up to ``LOOKED_AT + 1`` items; larger keys get more rounds, each with twice as many
-other items, for as long as a round still joins two classes. The work per round grows with the number of items,
-not with the square of a key's size.
+join items into classes.
+
+Items that are not in their leader's class then meet the rest of the key in blocks of
+about ``BLOCK`` items, drawn by hash. Outlines, short bitmaps of what an item consists of,
+rule out most of these pairs for certain before the items themselves are fetched. A key of
+up to ``BLOCK`` items is one block, so all its classes are compared; larger keys get more
+rounds, each with blocks twice as large, for as long as a round still joins two classes.
+The work per round grows with the number of items, not with the square of a key's size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window as W
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexiweight.session import materialize
 
-LOOKED_AT = 8
+BLOCK = 256
+OUTLINE_LONGS = 8
+
+
+def outline(parts: np.ndarray) -> np.ndarray:
+    """A bitmap of an item's ``parts`` (hashes): each bit tells whether an odd number of them fell on it.
+
+    Two bitmaps differ in at most as many bits as the items differ in parts.
+    """
+    n_bits = 64 * OUTLINE_LONGS
+    odd = np.bincount(parts % n_bits, minlength=n_bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def outline_difference(a: Column, b: Column) -> Column:
+    """The number of bits in which two outlines differ."""
+    return reduce(add, [F.bit_count(a[i].bitwiseXOR(b[i])) for i in range(OUTLINE_LONGS)])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -51,12 +72,13 @@ def shared_keys(members: DataFrame) -> DataFrame:
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:
-    """``key, id, leader``: the leader is the item whose keys have the most items in all."""
+    """``key, id, leader, n``, with the key's number of items: the leader is the item whose keys have the most items in all."""
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     shared = members.join(materialize(sizes, "key-sizes"), "key").groupBy("id").agg(F.sum("n").alias("shared"))
     ranked = members.join(materialize(shared, "shared-by-item"), "id")
-    leaders = ranked.groupBy("key").agg(F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("most"))
-    leaders = materialize(leaders.select("key", (-F.col("most.id")).alias("leader")), "leaders")
+    most = F.max(F.struct("shared", (-F.col("id")).alias("id"))).alias("most")
+    leaders = ranked.groupBy("key").agg(most, F.count(F.lit(1)).alias("n"))
+    leaders = materialize(leaders.select("key", (-F.col("most.id")).alias("leader"), "n"), "leaders")
     return materialize(members.join(leaders, "key"), "led-members")
 
 
@@ -64,40 +86,50 @@ def _ordered_pairs(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _outsiders(led: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rows of ``led`` whose item is not in its leader's class, with that item's class ``own``."""
+def _classed(led: DataFrame, labels: DataFrame) -> DataFrame:
+    """``led`` with each item's class ``own`` and whether that is not its leader's class, ``apart``."""
     own = led.join(labels, "id", "left").withColumn("own", F.coalesce("label", "id")).drop("label")
     main = own.join(labels.withColumnRenamed("id", "leader"), "leader", "left")
-    return main.filter(F.col("own") != F.coalesce("label", "leader")).drop("label")
+    return main.withColumn("apart", F.col("own") != F.coalesce("label", "leader")).drop("label")
 
 
-def link_members(members: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+def link_members(
+    members: DataFrame,
+    verify: Callable[[DataFrame], DataFrame],
+    outlines: Callable[[DataFrame], DataFrame],
+    most_apart: Callable[[Column, Column], Column],
+) -> tuple[DataFrame, DataFrame]:
     """``(labels, links)`` of ``members`` as :func:`shared_keys` returns them.
 
     ``verify`` takes distinct pairs ``a < b`` and returns those that are similar.
+    ``outlines`` takes a table of ``id`` and returns ``id, size, bits`` with the outline of
+    each; ``most_apart`` gives, for two sizes, in how many parts similar items differ at most.
     ``labels`` has ``id, label`` for every linked id, ``links`` the verified pairs.
     """
     led = _with_leaders(members)
     links = materialize(verify(_ordered_pairs(led.filter(F.col("id") != F.col("leader")), "id", "leader")), "verified")
     labels = components(links)
-    apart = materialize(_outsiders(led, labels), "outsiders")
-    # Two items of a key are covered already: the leader and the outsider itself.
-    crowded = led.join(apart.select("key").distinct(), "key", "left_semi")
-    by_draw = W.partitionBy("key").orderBy(F.xxhash64("key", "id"), "id")
-    placed = crowded.select("key", "id", "leader", (F.row_number().over(by_draw) - 1).alias("place"))
-    sizes = placed.groupBy("key").agg((F.max("place") + 1).alias("n"))
-    placed = materialize(placed.join(sizes, "key").filter(F.col("n") > 2), "placed-members")
-    done, width = 0, LOOKED_AT
+    # Two items of a key are covered already: the leader and the item itself.
+    open_keys = _classed(led.filter(F.col("n") > 2), labels).filter("apart").select("key").distinct()
+    crowded = materialize(led.join(materialize(open_keys, "open-keys"), "key", "left_semi"), "crowded")
+    crowded = materialize(crowded.join(outlines(crowded.select("id").distinct()), "id"), "outlined")
+    largest = crowded.agg(F.max("n")).first()[0] or 0
+    block_size = BLOCK
     while True:
-        steps = F.explode(F.sequence(F.lit(done + 1), F.lit(done + width))).alias("step")
-        asking = _outsiders(placed, labels).select("key", F.col("id").alias("asks"), "own", "place", "n", steps)
-        asking = asking.filter(F.col("step") < F.col("n")).withColumn("place", F.pmod(F.col("place") + F.col("step"), "n"))
-        pairs = asking.drop("n", "step").join(placed.drop("n"), ["key", "place"]).filter(F.col("id") != F.col("leader"))
-        # Only a link between two classes brings news.
-        pairs = pairs.join(labels, "id", "left").filter(F.col("own") != F.coalesce("label", "id"))
-        found = materialize(verify(_ordered_pairs(pairs, "asks", "id")), "verified")
+        block = F.pmod(F.xxhash64("key", "id", F.lit(block_size)), F.ceil(F.col("n") / block_size))
+        classed = materialize(_classed(crowded, labels).withColumn("block", block), "classed")
+        asking = classed.filter("apart").select("key", "block", *[F.col(c).alias(f"{c}_a") for c in ("id", "own", "size", "bits")])
+        possible = (
+            (F.col("own") != F.col("own_a"))
+            & (F.col("id") != F.col("leader"))
+            & (outline_difference(F.col("bits"), F.col("bits_a")) <= most_apart(F.col("size"), F.col("size_a")))
+        )
+        pairs = _ordered_pairs(asking.join(classed, ["key", "block"]).filter(possible), "id_a", "id")
+        found = materialize(verify(pairs), "verified")
         if found.isEmpty():
             return labels, links
         links = links.union(found).distinct()
         labels = components(links)
-        done, width = done + width, 2 * width
+        if largest <= block_size:
+            return labels, links
+        block_size *= 2

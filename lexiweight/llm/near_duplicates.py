@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiweight.llm.linking import link_members, shared_keys
+from lexiweight.llm.linking import link_members, outline, shared_keys
 from lexiweight.llm.texts import packed, words
 from lexiweight.session import materialize
 from lexiweight.sources.tables import table_path
@@ -96,6 +96,13 @@ def _similar(threshold: float):
     return run
 
 
+def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        grams = [np.frombuffer(g.as_buffer(), np.uint32) for g in batch.column(1)]
+        columns = [batch.column(0), pa.array(map(len, grams), pa.int64()), pa.array(map(outline, grams), pa.list_(pa.int64()))]
+        yield pa.record_batch(columns, names=["id", "size", "bits"])
+
+
 def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """``doc_id, class_id, n_links`` per row: the smallest id of its class, and its verified links to other texts.
 
@@ -119,7 +126,12 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, r
         both = pairs.join(grams.toDF("a", "grams_a"), "a").join(grams.toDF("b", "grams_b"), "b")
         return both.select("a", "b", "grams_a", "grams_b").mapInArrow(_similar(threshold), "a bigint, b bigint")
 
-    labels, links = link_members(members, verify)
+    def outlines(ids: DataFrame) -> DataFrame:
+        return grams.toDF("id", "grams").join(ids, "id", "left_semi").mapInArrow(_outlined, "id bigint, size bigint, bits array<bigint>")
+
+    # Sets of sizes m and n that differ in d parts have a similarity of (m + n - d) / (m + n + d).
+    share = (1 - threshold) / (1 + threshold) + 1e-9
+    labels, links = link_members(members, verify, outlines, lambda m, n: (m + n) * share)
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
     classes = materialize(items.join(labels, "id", "left").join(degrees, "id", "left"), "classes")
     found = places.select("doc_id", "content").join(classes, "content", "left")
