@@ -6,12 +6,13 @@ All per-collection weights are the TF-IDF scores of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiweight.functions.text import term_of, token_array
 from lexiweight.operators import ranking, search, stats
 from lexiweight.plans.corpus_queries import collection_counts, collection_sizes, tfidf_by_collection
+from lexiweight.session import materialize
 from lexiweight.sources.corpus import distinct_lines, visible_documents
 from lexiweight.sources.tables import TableFolder
 
@@ -189,3 +190,32 @@ def topic_keywords(spark: SparkSession, folder: str, k: int = 25) -> DataFrame:
     weights = sums.join(sizes, "topic").withColumn("weight", F.col("total") / F.col("n_labelled"))
     top = ranking.top_k(weights, ["topic"], [F.col("weight").desc(), F.col("term")], k)
     return top.select("topic", F.col("rank").cast("int"), "term", "weight")
+
+
+def _one_letter_keys(term: Column) -> Column:
+    """The term and what is left of it without any one letter; terms one edit apart share a key."""
+    shorter = F.transform(F.sequence(F.lit(1), F.length(term)), lambda i: F.concat(F.substring(term, F.lit(1), i - 1), F.substring(term, i + 1, F.length(term))))
+    return F.array_distinct(F.array_append(shorter, term))
+
+
+def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For every searched term that no document contains, the closest term that documents do contain.
+
+    Closest is equal up to case, else one letter inserted, deleted or replaced; then the more frequent term wins.
+    """
+    tables = TableFolder(spark, folder)
+    counts = collection_counts(tables).filter(F.col("term") != "")
+    known = materialize(counts.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")), "known-terms")
+    searched = search.search_terms(tables.search_queries).groupBy("term").agg(F.count(F.lit(1)).alias("n_queries"))
+    unknown = materialize(searched.join(known, "term", "left_anti"), "unknown-terms")
+    # Only terms of about the length of an unknown one are taken apart.
+    near_lengths = unknown.select(F.explode(F.sequence(F.length("term") - 1, F.length("term") + 1)).alias("n")).distinct()
+    words = known.withColumnRenamed("term", "suggestion").withColumn("folded", F.lower("suggestion"))
+    words = words.join(near_lengths, F.length("suggestion") == F.col("n"), "left_semi")
+    asked = unknown.select("term", F.lower("term").alias("asked"), F.explode(_one_letter_keys(F.lower("term"))).alias("key"))
+    pairs = asked.join(words.withColumn("key", F.explode(_one_letter_keys(F.col("folded")))), "key")
+    edits = F.levenshtein("asked", "folded")
+    best = pairs.filter(edits <= 1).groupBy("term").agg(F.min(F.struct(edits.alias("edits"), (-F.col("doc_freq")).alias("rarity"), "suggestion")).alias("best"))
+    return unknown.join(best, "term", "left").select(
+        "term", "n_queries", F.col("best.suggestion").alias("suggestion"), (-F.col("best.rarity")).alias("doc_freq")
+    )

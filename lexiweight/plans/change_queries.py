@@ -225,3 +225,27 @@ def corpus_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "integrity")
     integrity_findings(tables.corpus_files, tables.file_lines, tables.file_changes).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version each path ever held, with the time it was current, written as a table.
+
+    A filter on ``valid_from`` and ``valid_to`` gives the folders as they stood at any time.
+    """
+    tables = TableFolder(spark, folder)
+    path = ["collection", "file_name"]
+    columns = [*path, "file_id", "change", "changed_at", "change_id"]
+    changes = tables.file_changes.dropDuplicates(["change_id"]).select(*columns)
+    listed = tables.corpus_files.select(*path, "file_id", F.lit("put").alias("change"))
+    events = changes.unionByName(listed, allowMissingColumns=True)
+    # The listed version has no time and comes first; any later change of the path ends a version.
+    order = Window.partitionBy(*path).orderBy(F.col("changed_at").asc_nulls_first(), "change_id")
+    held = events.select(
+        *path,
+        F.count_if(F.col("change") == "put").over(order.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("version"),
+        "file_id",
+        F.col("changed_at").alias("valid_from"),
+        F.lead("changed_at").over(order).alias("valid_to"),
+        "change",
+    )
+    return materialize(held.filter(F.col("change") == "put").drop("change"), "version-history")

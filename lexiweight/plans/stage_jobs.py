@@ -227,3 +227,31 @@ def score_folder_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whole scoring job: each collection scored as one folder, ordered report lines written."""
     return score_listing_report(spark, folder, fresh_folder(spark, "report"))
 
+
+
+def scoring_run_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per earlier run, what would spoil a resumption: damaged lines, documents with lost terms, an unusable corpus size.
+
+    A document has lost terms when its stored lengths disagree or its counts do not add up to them.
+    """
+    tables = TableFolder(spark, folder)
+    lines = stages.parsed_lines(tables.stage_lines)
+    lengths = F.col("parsed.doc_len")
+    # Lines without a record have no document; they are counted under a null one.
+    docs = lines.groupBy("run_id", F.col("parsed.doc").alias("doc")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min(lengths).alias("shortest"),
+        F.max(lengths).alias("longest"),
+        F.sum(F.when(lengths.isNotNull(), F.col("parsed.term_count").cast("decimal(38,0)"))).alias("counted"),
+    )
+    incomplete = (F.col("shortest") != F.col("longest")) | (F.col("counted") != F.col("longest"))
+    found = docs.groupBy("run_id").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum(F.when(F.col("doc").isNull(), F.col("n_lines"))).alias("n_malformed"),
+        F.count("doc").alias("n_docs_found"),
+        F.count_if(incomplete).alias("n_incomplete_docs"),
+    )
+    numbers = ["n_lines", "n_malformed", "n_docs_found", "n_incomplete_docs"]
+    runs = tables.scoring_runs.select("run_id", "n_docs").join(found, "run_id", "left").fillna(0, numbers)
+    usable = (F.col("n_docs") > 0) & (F.col("n_docs") >= F.col("n_docs_found"))
+    return runs.select("run_id", *numbers, F.coalesce(usable, F.lit(False)).alias("size_ok"))

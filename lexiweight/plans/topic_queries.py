@@ -100,3 +100,26 @@ def topic_predictions(spark: SparkSession, folder: str) -> DataFrame:
     out = fresh_folder(spark, "topic-predictions")
     predicted.join(names, "file_id").select("file_id", "collection", "file_name", "topic").write.parquet(out)
     return spark.read.parquet(out)
+
+
+def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled documents whose words fit another topic better than the one on their label.
+
+    A topic is the sum of its labelled documents' unit vectors. A document's own vector is
+    taken out of its label's sum, so that it cannot vouch for its own label.
+    """
+    labels = TableFolder(spark, folder).doc_labels.select("file_id", F.col("topic").alias("label"))
+    units = materialize(document_vectors(spark, folder).join(labels, "file_id").select("file_id", "label", "term", "u"), "labelled-vectors")
+    sums = materialize(units.groupBy(F.col("label").alias("topic"), "term").agg(F.sum("u").alias("c")), "topic-sums")
+    squares = sums.groupBy("topic").agg(F.sum(F.col("c") * F.col("c")).alias("square"))
+    dots = vec.centroid_scores(units, sums, ["file_id", "label"], ["topic"]).join(squares, "topic")
+    is_own, dot = F.col("topic") == F.col("label"), F.col("score")
+    others = F.col("square") - 2 * dot + 1
+    # What rounding leaves of a document's own vector is not another document.
+    own_fit = F.when(others > 1e-9, (dot - 1) / F.sqrt(others)).otherwise(0.0)
+    fits = dots.withColumn("fit", F.when(is_own, own_fit).otherwise(dot / F.sqrt("square")))
+    best = fits.groupBy("file_id", F.col("label").alias("topic")).agg(
+        F.max(F.when(is_own, F.col("fit"))).alias("own_fit"),
+        F.min(F.when(~is_own, F.struct((-F.col("fit")).alias("unfit"), F.col("topic").alias("likely_topic")))).alias("best"),
+    )
+    return best.filter(-F.col("best.unfit") > F.col("own_fit")).select("file_id", "topic", "best.likely_topic", (-F.col("best.unfit")).alias("fit"))
