@@ -5,9 +5,10 @@ other; the first in order of document and line stays. Two edits leave one of thr
 segments of a line unharmed: its opening, its ending, or a middle one, moved by one
 character at most. Lines are therefore looked up by hashes of these segments, whose
 size follows from the line's length, and candidates are verified by a banded
-bit-parallel edit distance. Equal lines are one item from the start.
+bit-parallel edit distance. Equal lines are one item from the start. Shorter lines, in
+which two edits may change the meaning, are copies of each other only when equal.
 
-Defined cases: shorter lines are never removed; null and empty texts are returned as
+Defined cases: blank lines part paragraphs and are never removed; null and empty texts are returned as
 they are, a null as an empty text; rows that repeat a ``doc_id`` share the fate of
 their lines; an empty table gives no rows; all columns are kept.
 """
@@ -110,8 +111,9 @@ def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, repeated``: the numbers, from 0, of lines that copy an earlier one; only documents that have some."""
     lines = documents.select("doc_id", F.posexplode(F.split(text_or_empty(F.col("text")), "\n")).alias("line_no", "line"))
-    lines = lines.filter(F.length("line") >= MIN_CHARS).withColumn("id", F.xxhash64("line"))
+    lines = lines.filter(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
     places = materialize(lines.select("doc_id", "line_no", "id", F.xxhash64(F.lit(1), "line").alias("check")), "lines")
+    lines = lines.filter(F.length("line") >= MIN_CHARS)
     members = shared_keys(lines.select(F.explode(segment_keys(F.col("line"))).alias("key"), "id"))
     texts = lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
     texts = materialize(texts.dropDuplicates(["id"]), "line-texts")

@@ -86,6 +86,14 @@ def test_lines_within_two_edits_go(documents, nothing, texts):
     assert line_dedup.drop_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_go_when_equal(spark):
+    rows = [(1, "All rights reserved.\n\nfirst"), (2, "second\n\nAll rights reserved.\n \nall rights reserved."), (3, "All rights reserved.")]
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["row"].doc_id: (r.text, r.n_removed) for r in found} == {
+        1: (rows[0][1], 0), 2: ("second\n\n \nall rights reserved.", 1), 3: ("", 1)
+    }
+
+
 def test_edit_distance_equals_dynamic_programming():
     def distance(a, b):
         row = list(range(len(b) + 1))
