@@ -5,12 +5,13 @@ caller's keys promise. Per key the item that shares most with others leads, and
 others are compared with it: of many edited copies that is the original. Verified links
 join items into classes.
 
-Items that are not in their leader's class then meet the rest of the key in blocks of
-about ``BLOCK`` items, drawn by hash. Outlines, short bitmaps of what an item consists of,
-rule out most of these pairs for certain before the items themselves are fetched. A key of
-up to ``BLOCK`` items is one block, so all its classes are compared; larger keys get more
-rounds, each with blocks twice as large, for as long as a round still joins two classes.
-The work per round grows with the number of items, not with the square of a key's size.
+Items that are not in their leader's class then meet the rest of the key. Outlines, short
+bitmaps of what an item consists of, rule out most of these pairs for certain before the
+items themselves are fetched. First only items in one block of about ``BLOCK``, drawn by
+hash, meet, which joins most classes of a crowded key. Then every item still apart from its
+leader's class meets all items of its key, block by block, so no link between two classes
+is missed. Only this last step grows with the square of a key's size, and it compares
+outlines only; its blocks are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -93,6 +94,28 @@ def _classed(led: DataFrame, labels: DataFrame) -> DataFrame:
     return main.withColumn("apart", F.col("own") != F.coalesce("label", "leader")).drop("label")
 
 
+def _possible_pairs(crowded: DataFrame, most_apart: Callable[[Column, Column], Column], in_full: bool) -> DataFrame:
+    """Pairs of different classes that outlines do not rule out: of all items of a key, or of those in one block."""
+    n_blocks = F.ceil(F.col("n") / (4 * BLOCK if in_full else BLOCK))
+    dealt = crowded.withColumn("block", F.pmod(F.xxhash64("key", "id"), n_blocks))
+    asking = dealt.filter("apart").select("key", "n", "block", *[F.col(c).alias(f"{c}_a") for c in ("id", "own", "size", "bits")])
+    asked = dealt.filter(F.col("id") != F.col("leader"))
+    places = ["key", "block"]
+    if in_full:
+        # Every block of asking items meets every block of the key.
+        all_blocks = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))
+        asking = asking.withColumnRenamed("block", "block_a").withColumn("block", all_blocks)
+        asked = asked.withColumn("block_a", all_blocks)
+        places.append("block_a")
+    possible = (
+        (F.col("own") != F.col("own_a"))
+        # Two items that both ask meet twice.
+        & (~F.col("apart") | (F.col("id") > F.col("id_a")))
+        & (outline_difference(F.col("bits"), F.col("bits_a")) <= most_apart(F.col("size"), F.col("size_a")))
+    )
+    return _ordered_pairs(asking.drop("n").join(asked, places).filter(possible), "id_a", "id")
+
+
 def link_members(
     members: DataFrame,
     verify: Callable[[DataFrame], DataFrame],
@@ -110,26 +133,17 @@ def link_members(
     links = materialize(verify(_ordered_pairs(led.filter(F.col("id") != F.col("leader")), "id", "leader")), "verified")
     labels = components(links)
     # Two items of a key are covered already: the leader and the item itself.
-    open_keys = _classed(led.filter(F.col("n") > 2), labels).filter("apart").select("key").distinct()
-    crowded = materialize(led.join(materialize(open_keys, "open-keys"), "key", "left_semi"), "crowded")
-    crowded = materialize(crowded.join(outlines(crowded.select("id").distinct()), "id"), "outlined")
-    largest = crowded.agg(F.max("n")).first()[0] or 0
-    block_size = BLOCK
-    while True:
-        block = F.pmod(F.xxhash64("key", "id", F.lit(block_size)), F.ceil(F.col("n") / block_size))
-        classed = materialize(_classed(crowded, labels).withColumn("block", block), "classed")
-        asking = classed.filter("apart").select("key", "block", *[F.col(c).alias(f"{c}_a") for c in ("id", "own", "size", "bits")])
-        possible = (
-            (F.col("own") != F.col("own_a"))
-            & (F.col("id") != F.col("leader"))
-            & (outline_difference(F.col("bits"), F.col("bits_a")) <= most_apart(F.col("size"), F.col("size_a")))
-        )
-        pairs = _ordered_pairs(asking.join(classed, ["key", "block"]).filter(possible), "id_a", "id")
-        found = materialize(verify(pairs), "verified")
-        if found.isEmpty():
-            return labels, links
-        links = links.union(found).distinct()
-        labels = components(links)
-        if largest <= block_size:
-            return labels, links
-        block_size *= 2
+    led = led.filter(F.col("n") > 2)
+    for in_full in (False, True):
+        if in_full:
+            led = led.filter(F.col("n") > BLOCK)
+        open_keys = materialize(_classed(led, labels).filter("apart").select("key").distinct(), "open-keys")
+        if open_keys.isEmpty():
+            break
+        crowded = materialize(_classed(led.join(open_keys, "key", "left_semi"), labels), "crowded")
+        crowded = materialize(crowded.join(outlines(crowded.select("id").distinct()), "id"), "outlined")
+        found = materialize(verify(_possible_pairs(crowded, most_apart, in_full)), "verified")
+        if not found.isEmpty():
+            links = links.union(found).distinct()
+            labels = components(links)
+    return labels, links

@@ -48,3 +48,14 @@ def test_classes_of_a_crowded_key_equal_those_of_all_pairs(spark):
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
     found = near_duplicates.near_duplicate_classes(rows).select("doc_id", F.col("class_id")).collect()
     assert {r.doc_id: r.class_id for r in found} == expected
+
+
+def test_a_crowded_key_hides_no_pair(spark, monkeypatch):
+    """Two lines that share only their opening, with many others that open alike."""
+    monkeypatch.setattr(linking, "BLOCK", 4)
+    rng = random.Random(13)
+    lines = ["Copyright " + "".join(rng.choice("abcdefghijklmnop") for _ in range(33)) for _ in range(120)]
+    edited = lines[50][:15] + "#" + lines[50][16:40] + "#" + lines[50][41:]
+    rows = list(enumerate([*lines, edited, lines[7][:17] + "#" + lines[7][18:38] + "#" + lines[7][39:]]))
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in found} == {120, 121}
