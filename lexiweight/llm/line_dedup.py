@@ -125,7 +125,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     def outlines(ids: DataFrame) -> DataFrame:
         return texts.select("id", "line").join(ids, "id", "left_semi").mapInArrow(_outlined, "id bigint, size bigint, bits array<bigint>")
 
-    labels, _ = link_members(members, verify, outlines, lambda m, n: F.lit(4 * MAX_EDITS))
+    labels = link_members(members, verify, outlines, lambda m, n: F.lit(4 * MAX_EDITS))
     # Lines without near copies are told apart by 128 bits.
     classes = places.join(labels, "id", "left").select(
         "doc_id", "line_no", F.coalesce("label", "id").alias("class"), F.when(F.col("label").isNull(), F.col("check")).otherwise(0).alias("check")

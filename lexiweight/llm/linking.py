@@ -121,13 +121,12 @@ def link_members(
     verify: Callable[[DataFrame], DataFrame],
     outlines: Callable[[DataFrame], DataFrame],
     most_apart: Callable[[Column, Column], Column],
-) -> tuple[DataFrame, DataFrame]:
-    """``(labels, links)`` of ``members`` as :func:`shared_keys` returns them.
+) -> DataFrame:
+    """``id, label`` for every linked id of ``members``, which are as :func:`shared_keys` returns them.
 
     ``verify`` takes distinct pairs ``a < b`` and returns those that are similar.
     ``outlines`` takes a table of ``id`` and returns ``id, size, bits`` with the outline of
     each; ``most_apart`` gives, for two sizes, in how many parts similar items differ at most.
-    ``labels`` has ``id, label`` for every linked id, ``links`` the verified pairs.
     """
     led = _with_leaders(members)
     links = materialize(verify(_ordered_pairs(led.filter(F.col("id") != F.col("leader")), "id", "leader")), "verified")
@@ -146,4 +145,4 @@ def link_members(
         if not found.isEmpty():
             links = links.union(found).distinct()
             labels = components(links)
-    return labels, links
+    return labels

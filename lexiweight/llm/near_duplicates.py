@@ -3,7 +3,9 @@
 A document is the set of its runs of five words. Its MinHash signature is cut into
 bands, and documents that agree in a band are candidates; the numbers of bands and
 rows follow from the wanted recall at the threshold. Candidates are verified on their
-full n-gram sets. Documents with equal sets are one item from the start.
+full n-gram sets. Documents with equal sets are one item from the start. Similar
+documents are always in one class, so each document's links are counted within its
+class, where blocks of documents are compared by one matrix product each.
 
 Defined cases: a text of one to four words is one n-gram of all its words, so equal
 short texts match; null and empty texts have none and stay alone; repeated rows are
@@ -31,6 +33,9 @@ THRESHOLD = 0.8
 RECALL = 0.999
 ROWS = 5
 SEED = 11
+# Documents in a block when links are counted, and n-grams in one step of the comparison.
+BLOCK = 512
+GRAMS_AT_ONCE = 4096
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -103,11 +108,56 @@ def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["id", "size", "bits"])
 
 
-def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``doc_id, class_id, n_links`` per row: the smallest id of its class, and its verified links to other texts.
+def _count_links(threshold: float):
+    def run(group: pa.Table) -> pa.Table:
+        """Links per document between two blocks, or within one."""
+        grams = [np.frombuffer(g.as_buffer(), np.uint32) for g in group["grams"]]
+        sizes = np.array([len(g) for g in grams])
+        _, column, n = np.unique(np.concatenate(grams), return_inverse=True, return_counts=True)
+        row = np.repeat(np.arange(len(grams)), sizes)
+        # N-grams of one document only are common to no pair.
+        shared = n[column] > 1
+        row, column = row[shared], (np.cumsum(n > 1) - 1)[column[shared]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        common = np.zeros((len(grams), len(grams)), np.float32)
+        for start in range(0, int((n > 1).sum()), GRAMS_AT_ONCE):
+            part = slice(*np.searchsorted(column, [start, start + GRAMS_AT_ONCE]))
+            has = np.zeros((len(grams), GRAMS_AT_ONCE), np.float32)
+            has[row[part], column[part] - start] = 1
+            common += has @ has.T
+        common = common.astype(np.float64)
+        similar = common >= threshold * (sizes[:, None] + sizes - common)
+        np.fill_diagonal(similar, False)
+        block = group["block"].to_numpy()
+        if group["low"][0] != group["high"][0]:
+            similar &= block[:, None] != block
+        return pa.table({"id": group["id"], "n_links": pa.array(similar.sum(axis=1), pa.int64())})
+
+    return run
+
+
+def link_counts(labels: DataFrame, grams: DataFrame, threshold: float) -> DataFrame:
+    """``id, n_links``: with how many others of its class in ``labels`` (``id, label``) each document is similar."""
+    sized = labels.join(labels.groupBy("label").agg(F.count(F.lit(1)).alias("n")), "label")
+    pairs = sized.filter(F.col("n") == 2).select("id", F.lit(1).cast("long").alias("n_links"))
+    n_blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = sized.filter(F.col("n") > 2).withColumn("block", F.pmod(F.xxhash64("id"), n_blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)))
+    dealt = dealt.select("id", "label", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    blocks = dealt.join(grams.toDF("id", "grams"), "id").groupBy("label", "low", "high")
+    counted = blocks.applyInArrow(_count_links(threshold), "id bigint, n_links bigint")
+    return pairs.union(counted.groupBy("id").agg(F.sum("n_links").alias("n_links")))
+
+
+def near_duplicate_classes(
+    documents: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL, count_links: bool = True
+) -> DataFrame:
+    """``doc_id, class_id, n_links`` per row: the smallest id of its class, and how many other texts it is similar to.
 
     Documents are in one class when a chain of similar documents joins them. A
-    document that is like no other has its own id and no links.
+    document that is like no other has its own id and no links. Without
+    ``count_links`` there is no ``n_links``.
     """
     hashed = documents.select("doc_id", F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashes"))
     signed = hashed.mapInArrow(_signatures(n_bands(threshold, recall)), "doc_id bigint, grams binary, keys array<bigint>")
@@ -131,18 +181,20 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD, r
 
     # Sets of sizes m and n that differ in d parts have a similarity of (m + n - d) / (m + n + d).
     share = (1 - threshold) / (1 + threshold) + 1e-9
-    labels, links = link_members(members, verify, outlines, lambda m, n: (m + n) * share)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("n_links"))
-    classes = materialize(items.join(labels, "id", "left").join(degrees, "id", "left"), "classes")
+    labels = link_members(members, verify, outlines, lambda m, n: (m + n) * share)
+    classes = items.join(labels, "id", "left")
+    if count_links:
+        classes = classes.join(link_counts(labels, grams, threshold), "id", "left")
+    classes = materialize(classes, "classes")
     found = places.select("doc_id", "content").join(classes, "content", "left")
-    return found.select(
-        "doc_id", F.coalesce("label", "id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")
-    )
+    links = [F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count_links else []
+    return found.select("doc_id", F.coalesce("label", "id", "doc_id").alias("class_id"), *links)
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """The rows of ``documents`` that stand for their class: the one with the smallest id."""
-    kept = near_duplicate_classes(documents).filter(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("id")).distinct()
+    classes = near_duplicate_classes(documents, count_links=False)
+    kept = classes.filter(F.col("doc_id") == F.col("class_id")).select(F.col("doc_id").alias("id")).distinct()
     rows = packed(documents, documents["doc_id"].alias("id"))
     return rows.join(kept, "id", "left_semi").select("row.*").dropDuplicates(["doc_id"])
 

@@ -1,7 +1,6 @@
 import random
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from lexiweight.llm import line_dedup, linking, near_duplicates
 
@@ -27,8 +26,9 @@ def test_two_edits_change_few_letter_pairs():
         assert np.unpackbits(np.bitwise_xor(one, other).view(np.uint8)).sum() <= 4 * line_dedup.MAX_EDITS
 
 
-def test_classes_of_a_crowded_key_equal_those_of_all_pairs(spark):
+def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch):
     """Edited copies of one text, among them pairs that resemble each other but not the original."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 16)
     rng = random.Random(7)
     original = [f"w{i}" for i in range(120)]
     texts = {0: original}
@@ -38,16 +38,19 @@ def test_classes_of_a_crowded_key_equal_those_of_all_pairs(spark):
             base[rng.randrange(len(base))] = f"new{i}-{rng.random()}"
         texts[i] = base
     grams = {i: {tuple(t[k : k + 5]) for k in range(len(t) - 4)} for i, t in texts.items()}
-    expected = {i: i for i in texts}
+    expected, n_links = {i: i for i in texts}, dict.fromkeys(texts, 0)
     for a in texts:
         for b in range(a):
             if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+                n_links[a] += 1
+                n_links[b] += 1
                 low, high = sorted((expected[a], expected[b]))
                 expected = {i: low if c == high else c for i, c in expected.items()}
     assert len(set(expected.values())) > 1
     rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id bigint, text string")
-    found = near_duplicates.near_duplicate_classes(rows).select("doc_id", F.col("class_id")).collect()
+    found = near_duplicates.near_duplicate_classes(rows).collect()
     assert {r.doc_id: r.class_id for r in found} == expected
+    assert {r.doc_id: r.n_links for r in found} == n_links
 
 
 def test_a_crowded_key_hides_no_pair(spark, monkeypatch):
