@@ -1,12 +1,16 @@
 """Line dedup: a segment-partition edit join over all lines of all documents.
 
-Lines of ``MIN_CHARS`` or more that differ by at most two edits are copies of each
-other; the first in order of document and line stays. Two edits leave one of three
+A line of ``MIN_CHARS`` or more goes when it is within two edits of a line that stands
+earlier, in order of document and line, whether or not that one goes too. Two edits leave one of three
 segments of a line unharmed: its opening, its ending, or a middle one, moved by one
 character at most. Lines are therefore looked up by hashes of these segments, whose
 size follows from the line's length, and candidates are verified by a banded
 bit-parallel edit distance. Equal lines are one item from the start. Shorter lines, in
-which two edits may change the meaning, are copies of each other only when equal.
+which two edits may change the meaning, go only when they equal an earlier line.
+
+The lines of one segment are first compared with the earliest of them. Those that do not
+resemble it then meet all earlier lines of the segment, in blocks; outlines, short bitmaps
+of what a line consists of, rule out most of these pairs before texts are fetched.
 
 Defined cases: blank lines part paragraphs and are never removed; null and empty texts are returned as
 they are, a null as an empty text; rows that repeat a ``doc_id`` share the fate of
@@ -22,15 +26,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiweight.llm.linking import link_members, outline, shared_keys
-from lexiweight.llm.texts import packed, salted, text_or_empty
+from lexiweight.llm.linking import outline, outline_difference, shared_keys, with_items
+from lexiweight.llm.texts import packed, text_or_empty
 from lexiweight.session import materialize
 from lexiweight.sources.tables import table_path
 
 MIN_CHARS = 40
 MAX_EDITS = 2
 LENGTH_STEP = 16
-SALTS = 32
+# Lines of one segment in a block.
+BLOCK = 1024
 
 
 def common_start(a: str, b: str) -> int:
@@ -108,36 +113,68 @@ def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns, names=["id", "size", "bits"])
 
 
+def _unsettled_pairs(open_lines: DataFrame, members: DataFrame, outlines: DataFrame) -> DataFrame:
+    """``a, b``: open lines with the earlier lines of their keys that outlines do not rule out."""
+    n_blocks = F.ceil(F.col("n") / BLOCK)
+    all_blocks = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))
+    block = F.pmod(F.xxhash64("key", "id"), n_blocks)
+    outlined = members.join(open_lines.select("key").distinct(), "key", "left_semi").join(outlines, "id")
+    asked = outlined.filter(F.col("id") != F.col("leader")).withColumn("block", block).withColumn("block_a", all_blocks)
+    asking = open_lines.join(outlines, "id").withColumn("block_a", block).withColumn("block", all_blocks)
+    asking = asking.select("key", "block", "block_a", *[F.col(c).alias(f"{c}_a") for c in ("id", "first", "size", "bits")])
+    possible = (
+        (F.col("first") < F.col("first_a"))
+        & (F.abs(F.col("size") - F.col("size_a")) <= MAX_EDITS)
+        & (outline_difference(F.col("bits"), F.col("bits_a")) <= 4 * MAX_EDITS)
+    )
+    pairs = asking.join(asked, ["key", "block", "block_a"]).filter(possible)
+    return pairs.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
+
+
+def near_copies(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``id`` of every line within two edits of an earlier one.
+
+    ``members`` has ``key, id, first``, with a line's first place, for lines that share keys;
+    ``texts`` has ``id, line``.
+    """
+    leaders = members.groupBy("key").agg(F.min(F.struct("first", "id")).alias("least"), F.count(F.lit(1)).alias("n"))
+    members = materialize(members.join(leaders.select("key", "n", F.col("least.id").alias("leader")), "key"), "led-lines")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return materialize(with_items(pairs, texts).mapInArrow(_verified, "a bigint, b bigint").select("a").distinct(), "near-copies")
+
+    led = members.filter(F.col("id") != F.col("leader"))
+    settled = verified(led.select(F.col("id").alias("a"), F.col("leader").alias("b")).distinct())
+    # The second line of a key has met all earlier ones already.
+    open_lines = led.filter(F.col("n") > 2).join(settled.withColumnRenamed("a", "id"), "id", "left_anti")
+    open_lines = materialize(open_lines, "open-lines")
+    ids = members.join(open_lines.select("key").distinct(), "key", "left_semi").select("id").distinct()
+    outlines = texts.join(ids, "id", "left_semi").mapInArrow(_outlined, "id bigint, size bigint, bits array<bigint>")
+    found = verified(_unsettled_pairs(open_lines, members, materialize(outlines, "outlines")))
+    return settled.union(found).distinct().toDF("id")
+
+
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """``doc_id, repeated``: the numbers, from 0, of lines that copy an earlier one; only documents that have some."""
     lines = documents.select("doc_id", F.posexplode(F.split(text_or_empty(F.col("text")), "\n")).alias("line_no", "line"))
     lines = lines.filter(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
+    # Equal lines are told from others by 128 bits.
     places = materialize(lines.select("doc_id", "line_no", "id", F.xxhash64(F.lit(1), "line").alias("check")), "lines")
+    place = F.struct("doc_id", "line_no")
+    firsts = materialize(places.groupBy("id", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")), "first-places")
+
     lines = lines.filter(F.length("line") >= MIN_CHARS)
     members = shared_keys(lines.select(F.explode(segment_keys(F.col("line"))).alias("key"), "id"))
-    texts = lines.select("id", "line").join(members.select("id").distinct(), "id", "left_semi")
-    texts = materialize(texts.dropDuplicates(["id"]), "line-texts")
+    ids = materialize(members.select("id").distinct(), "line-ids")
+    texts = materialize(lines.select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
+    first_of = firsts.join(ids, "id", "left_semi").groupBy("id").agg(F.min("first").alias("first"))
+    copies = near_copies(members.join(first_of, "id"), texts).withColumn("copy", F.lit(True))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-        return both.select("a", "b", "line_a", "line_b").mapInArrow(_verified, "a bigint, b bigint")
-
-    def outlines(ids: DataFrame) -> DataFrame:
-        return texts.select("id", "line").join(ids, "id", "left_semi").mapInArrow(_outlined, "id bigint, size bigint, bits array<bigint>")
-
-    labels = link_members(members, verify, outlines, lambda m, n: F.lit(4 * MAX_EDITS))
-    # Lines without near copies are told apart by 128 bits.
-    classes = places.join(labels, "id", "left").select(
-        "doc_id", "line_no", F.coalesce("label", "id").alias("class"), F.when(F.col("label").isNull(), F.col("check")).otherwise(0).alias("check")
-    )
-    classes = materialize(classes, "line-classes")
-    place = F.struct("doc_id", "line_no")
-    firsts = classes.groupBy("class", "check").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    firsts = firsts.filter(F.col("first") < F.col("last")).drop("last")
-    # One line may stand in a large part of all documents, so its rows are dealt over several tasks.
-    dealt = classes.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-    later = dealt.join(salted(firsts, SALTS), ["class", "check", "salt"]).filter(place > F.col("first"))
-    return later.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
+    marked = firsts.join(copies, "id", "left").filter(F.col("copy") | (F.col("first") < F.col("last")))
+    marked = materialize(marked.select("id", "check", "first", "copy"), "marked-lines")
+    # One line may stand in a large part of all documents; adaptive execution splits its rows.
+    gone = places.join(marked, ["id", "check"]).filter(F.col("copy") | (place > F.col("first")))
+    return gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("repeated"))
 
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -145,7 +182,8 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     repeated = materialize(repeated_lines(documents), "repeated-lines").withColumnRenamed("doc_id", "of")
     rows = packed(documents, documents["doc_id"].alias("id"))
     lines = F.split(text_or_empty(F.col("row.text")), "\n")
-    joined = rows.join(repeated, F.col("id") == F.col("of"), "left")
+    # Both sides grow with the corpus, so they are joined by a shuffle at any size.
+    joined = rows.join(repeated.hint("merge"), F.col("id") == F.col("of"), "left")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(F.col("repeated"), i))
     return joined.select(
         "row",
