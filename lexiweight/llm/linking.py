@@ -65,6 +65,19 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
+def with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """``a, b, item_a, item_b`` for pairs ``a, b`` of the ids of ``items`` (``id, item``).
+
+    Items that no pair names are left out first. The others grow with the corpus, so they
+    are joined by a shuffle at any size and never broadcast.
+    """
+    pairs = materialize(pairs, "pairs")
+    named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
+    items = items.toDF("id", "item").join(named, "id", "left_semi")
+    both = pairs.join(items.toDF("a", "item_a").hint("merge"), "a").join(items.toDF("b", "item_b").hint("merge"), "b")
+    return both.select("a", "b", "item_a", "item_b")
+
+
 def shared_keys(members: DataFrame) -> DataFrame:
     """The rows of ``members`` (``key, id``) whose key has more than one id."""
     shared = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiweight.llm.linking import link_members, outline, shared_keys
+from lexiweight.llm.linking import link_members, outline, shared_keys, with_items
 from lexiweight.llm.texts import text_or_empty, words
 from lexiweight.session import materialize
 from lexiweight.sources.tables import table_path
@@ -44,6 +44,8 @@ RECALL = 0.9999
 SEED = 23
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 RUNS_AT_ONCE = 4096
+# Bytes kept of a run's hash where only two documents are compared.
+KEPT_BYTES = 5
 
 
 def least_matches(percent: int = SIMILAR_PERCENT, coordinates: int = COORDINATES, recall: float = RECALL) -> int:
@@ -95,16 +97,28 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), *columns], names=["doc_id", "n_shingles", "content", "signature"])
 
 
+def shortened(runs: np.ndarray) -> bytes:
+    """The first ``KEPT_BYTES`` of each hash."""
+    return runs.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :KEPT_BYTES].tobytes()
+
+
+def _lengthened(runs: pa.BinaryScalar) -> np.ndarray:
+    found = np.frombuffer(runs.as_buffer(), np.uint8).reshape(-1, KEPT_BYTES)
+    out = np.zeros((len(found), 8), np.uint8)
+    out[:, 8 - KEPT_BYTES :] = found
+    return out.view(">u8").ravel().astype(np.int64)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs = [r.tobytes() for r in _runs_of(batch.column(1))]
+        runs = [shortened(r) for r in _runs_of(batch.column(1))]
         yield pa.record_batch([batch.column(0), pa.array(runs, pa.binary())], names=["id", "runs"])
 
 
 def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        runs = [np.frombuffer(r.as_buffer(), np.uint64) for r in batch.column(1)]
-        bits = [outline((r >> np.uint64(32)).astype(np.int64)) for r in runs]
+        runs = [_lengthened(r) for r in batch.column(1)]
+        bits = [outline(r) for r in runs]
         columns = [batch.column(0), pa.array(map(len, runs), pa.int64()), pa.array(bits, pa.list_(pa.int64()))]
         yield pa.record_batch(columns, names=["id", "size", "bits"])
 
@@ -114,7 +128,7 @@ def _similar(percent: int):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
+                a, b = _lengthened(a), _lengthened(b)
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 keep.append(100 * common >= percent * (len(a) + len(b) - common))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
@@ -154,15 +168,17 @@ def similar_components(documents: DataFrame, percent: int = SIMILAR_PERCENT) ->
     items = materialize(items.select("content", "first.*"), "distinct-contents")
     members = shared_keys(rare_postings(items.select("id", "signature"), matches))
     ids = materialize(members.select("id").distinct(), "posted-ids")
-    sets = materialize(hashed.join(ids, F.col("doc_id") == F.col("id"), "left_semi").mapInArrow(_sets, "id bigint, runs binary"), "word-runs")
+    # The ids grow with the corpus, so they are joined by a shuffle at any size.
+    posted = documents.select("doc_id", "text").join(ids.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left_semi")
+    posted = posted.select(F.col("doc_id").cast("long"), _word_hashes(F.col("text")))
+    sets = materialize(posted.mapInArrow(_sets, "id bigint, runs binary"), "word-runs")
     signatures = items.select("id", "signature").join(ids, "id", "left_semi")
 
     def verify(pairs: DataFrame) -> DataFrame:
         both = pairs.join(signatures.toDF("a", "signature_a"), "a").join(signatures.toDF("b", "signature_b"), "b")
         agree = F.filter(F.zip_with("signature_a", "signature_b", lambda a, b: a == b), lambda same: same)
         near = both.filter(F.size(agree) >= matches).select("a", "b")
-        whole = near.join(sets.toDF("a", "runs_a"), "a").join(sets.toDF("b", "runs_b"), "b")
-        return whole.select("a", "b", "runs_a", "runs_b").mapInArrow(_similar(percent), "a bigint, b bigint")
+        return with_items(near, sets).mapInArrow(_similar(percent), "a bigint, b bigint")
 
     def outlines(of: DataFrame) -> DataFrame:
         return sets.join(of, "id", "left_semi").mapInArrow(_outlined, "id bigint, size bigint, bits array<bigint>")

@@ -55,10 +55,49 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch):
 
 def test_a_crowded_key_hides_no_pair(spark, monkeypatch):
     """Two lines that share only their opening, with many others that open alike."""
-    monkeypatch.setattr(linking, "BLOCK", 4)
+    monkeypatch.setattr(line_dedup, "BLOCK", 4)
     rng = random.Random(13)
     lines = ["Copyright " + "".join(rng.choice("abcdefghijklmnop") for _ in range(33)) for _ in range(120)]
     edited = lines[50][:15] + "#" + lines[50][16:40] + "#" + lines[50][41:]
     rows = list(enumerate([*lines, edited, lines[7][:17] + "#" + lines[7][18:38] + "#" + lines[7][39:]]))
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert {r.doc_id for r in found} == {120, 121}
+
+
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_removed_equal_those_of_all_pairs(spark, monkeypatch):
+    """Chains of edited lines in any order: a line goes only when an earlier one is within two edits of it."""
+    monkeypatch.setattr(line_dedup, "BLOCK", 8)
+    rng = random.Random(21)
+    lines = []
+    for _ in range(12):
+        line = [rng.choice("abcdefgh ü") for _ in range(rng.choice([39, 40, 47, 48, 63, 90]))]
+        for _ in range(rng.choice([1, 4, 14])):
+            lines.append("".join(line))
+            for _ in range(rng.choice([0, 1, 2, 2])):
+                at = rng.randrange(len(line))
+                line[at : at + rng.randrange(2)] = rng.choice(["", "x", "y"])
+    rng.shuffle(lines)
+    documents = [(i, "\n".join(lines[k : k + 3])) for i, k in enumerate(range(0, len(lines), 3))]
+    expected = set()
+    for k, line in enumerate(lines):
+        if any(line == other or (min(len(line), len(other)) >= 40 and edits(line, other) <= 2) for other in lines[:k]):
+            expected.add((k // 3, k % 3))
+    found = line_dedup.repeated_lines(spark.createDataFrame(documents, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, k) for r in found for k in r.repeated} == expected
+
+
+def test_links_count_exact_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [words, words, words[:-1] + ["x"], words, words[:-1] + ["x"], ["alone"] * 9, [*words[:-1], "y"]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    found = near_duplicates.near_duplicate_classes(rows).collect()
+    assert {r.doc_id: r.n_links for r in found} == {0: 5, 1: 5, 2: 5, 3: 5, 4: 5, 5: 0, 6: 5}
