@@ -6,30 +6,37 @@ are hashed into blocks within their source. A source gives all its blocks once p
 full epoch and, for the rest, blocks in a permuted order until the target is met to
 the word. The given blocks are then dealt to output shards: a node of the tree permutes its
 blocks and hands one half to each child, which draws the sources' quotas of the
-halves from the multivariate hypergeometric distribution. Documents are shuffled
-within their shard only.
+halves from the multivariate hypergeometric distribution. What the mix takes of a document
+follows from the places that its block was dealt. Documents are shuffled within their shard only.
+
+Blocks and shards grow in number with the words of the corpus. There are ``MAX_BLOCKS`` blocks at
+most, so their table is small enough to meet every document without a shuffle of texts.
 
 Everything is a DataFrame expression, seeded, and gives the same mix when run again.
 
 Defined cases: a null or empty text has no words and is never taken; documents of a
 null source form a source of their own, the last in order; repeated rows count one
-by one; an empty table gives an empty mix; ``mix_documents`` keeps all columns.
+by one; rows without a ``doc_id`` are taken alike; an empty table gives an empty mix;
+``mix_documents`` keeps all columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from lexiweight.llm.texts import packed, words
+from lexiweight.llm.texts import WORD_BREAKS, packed, words
 from lexiweight.session import materialize
 from lexiweight.sources.tables import table_path
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-BLOCKS = 256
-SHARD_LEVELS = 4
+BLOCK_WORDS = 100_000
+MIN_BLOCKS, MAX_BLOCKS = 64, 1 << 17
+SHARD_WORDS = 2_000_000
 SEED = 17
 
 
@@ -53,19 +60,23 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_epo
     return levelled.select("source", "source_size", target.alias("target"))
 
 
-def _document_sizes(documents: DataFrame) -> DataFrame:
-    """``doc_id, source, size, block`` and ``draw``, a seeded number that orders documents within a block."""
-    sized = documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
-    return sized.withColumn("draw", F.xxhash64(F.lit(SEED), "doc_id")).withColumn(
-        "block", F.pmod(F.xxhash64(F.lit(SEED + 1), "doc_id"), F.lit(BLOCKS)).cast("int")
-    )
+def _draw(doc_id: Column) -> Column:
+    """A seeded number that orders documents within a block."""
+    return F.xxhash64(F.lit(SEED), doc_id)
+
+
+def _block(doc_id: Column, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(SEED + 1), doc_id), F.lit(n_blocks)).cast("int")
+
+
+def _same_block(source: str, block: str) -> Column:
+    return F.col("source").eqNullSafe(F.col(source)) & (F.col("block") == F.col(block))
 
 
 def _block_quotas(sizes: DataFrame) -> DataFrame:
     """Per source and block: ``epochs`` taken in full and the words ``rest`` of one more."""
     blocks = materialize(sizes.groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
     targets = source_targets(blocks.groupBy("source").agg(F.sum("words").alias("source_size")))
-    # Both sides hold at most BLOCKS rows per source.
     quotas = blocks.join(targets.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))).drop("of")
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     quotas = quotas.withColumn("epochs", epochs.cast("int"))
@@ -76,33 +87,14 @@ def _block_quotas(sizes: DataFrame) -> DataFrame:
     return materialize(quotas.withColumn("rest", rest), "mix-quotas")
 
 
-def mix(documents: DataFrame) -> DataFrame:
-    """``doc_id, size, source_size, target, taken, epochs, source, block`` for every row.
-
-    ``taken`` counts the words that the mix takes, repeats included. The last
-    document that a source gives may be taken in part.
-    """
-    sizes = materialize(_document_sizes(documents), "mix-sizes")
-    quotas = _block_quotas(sizes).withColumnsRenamed({"source": "of", "block": "number"})
-    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number"))
-    joined = sizes.join(quotas, same).drop("of", "number")
-    within = W.partitionBy("source", "block").orderBy("draw", "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
-    before = F.sum("size").over(within) - F.col("size")
-    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - before))
-    return joined.select(
-        "doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).alias("taken"),
-        "epochs", "source", "block",
-    )
-
-
-def shards_of_blocks(taken: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
-    """``source, block, epoch, shard``: every taken block dealt to one of ``2 ** levels`` shards.
+def shards_of_blocks(given: DataFrame, levels: int) -> DataFrame:
+    """``source, block, epoch, shard``: every given block dealt to one of ``2 ** levels`` shards.
 
-    ``taken`` has ``source, block, copies``. Each level splits every node's permuted
+    ``given`` has ``source, block, copies``. Each level splits every node's permuted
     blocks into halves, so quotas are exact and blocks are drawn once. A node holds
-    one row per block, at most ``BLOCKS * MAX_EPOCHS`` per source.
+    one row per block and epoch.
     """
-    drawn = taken.select("source", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("epoch"))
+    drawn = given.select("source", "block", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("epoch"))
     drawn = drawn.withColumn("shard", F.lit(0))
     for level in range(levels):
         node = W.partitionBy("shard")
@@ -112,20 +104,64 @@ def shards_of_blocks(taken: DataFrame, levels: int = SHARD_LEVELS) -> DataFrame:
     return drawn
 
 
+def _planned(documents: DataFrame) -> tuple[DataFrame, DataFrame, int, int]:
+    """Document sizes, the dealt blocks, and the numbers of blocks per source and of shards.
+
+    A dealt block has ``places``, its shards in order of epoch; with ``rest`` the last one is in part.
+    """
+    sizes = documents.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+    sizes = materialize(sizes, "mix-sizes")
+    total, n_sources = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count_distinct(F.struct("source"))).first()
+    n_blocks = max(MIN_BLOCKS, min(math.ceil(total / BLOCK_WORDS), MAX_BLOCKS // max(n_sources, 1)))
+    levels = min(math.ceil(math.log2(max(total / SHARD_WORDS, 1))), int(math.log2(n_blocks)))
+    sizes = sizes.withColumn("block", _block(F.col("doc_id"), n_blocks))
+    quotas = _block_quotas(sizes)
+    copies = F.col("epochs") + (F.col("rest") > 0).cast("int")
+    dealt = shards_of_blocks(quotas.select("source", "block", copies.alias("copies")).filter("copies > 0"), levels)
+    places = F.transform(F.array_sort(F.collect_list(F.struct("epoch", "shard"))), lambda place: place["shard"])
+    dealt = dealt.groupBy("source", "block").agg(places.alias("places")).withColumnsRenamed({"source": "of", "block": "number"})
+    blocks = quotas.join(dealt, _same_block("of", "number"), "left").drop("of", "number")
+    return sizes, materialize(blocks, "mix-places"), n_blocks, 1 << levels
+
+
+def _taken(sizes: DataFrame, blocks: DataFrame) -> DataFrame:
+    joined = sizes.join(blocks.withColumnsRenamed({"source": "of", "block": "number"}), _same_block("of", "number")).drop("of", "number")
+    within = W.partitionBy("source", "block").orderBy(_draw(F.col("doc_id")), "doc_id", "size").rowsBetween(W.unboundedPreceding, 0)
+    before = F.sum("size").over(within) - F.col("size")
+    part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - before))
+    times = F.coalesce(F.size("places"), F.lit(0)) - (F.col("rest") > 0).cast("int")
+    return joined.withColumn("part", part).withColumn("taken", times * F.col("size") + part)
+
+
+def mix(documents: DataFrame) -> DataFrame:
+    """``doc_id, source, size, source_size, target, taken`` for every row.
+
+    ``taken`` counts the words that the mix takes, repeats included. The last
+    document that a source gives may be taken in part.
+    """
+    sizes, blocks, _, _ = _planned(documents)
+    return _taken(sizes, blocks).select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
 def mix_documents(documents: DataFrame) -> DataFrame:
     """The mix itself: rows of ``documents``, one per time taken, shuffled within shards.
 
     Documents stay whole: the one that a source gives in part appears once more.
     """
-    decided = mix(documents).filter(F.col("taken") > 0)
-    copies = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    decided = materialize(decided.select("doc_id", "source", "block", copies.alias("copies")).distinct(), "mix-taken")
-    blocks = decided.groupBy("source", "block").agg(F.max("copies").alias("copies"))
-    dealt = shards_of_blocks(blocks).withColumnsRenamed({"source": "of", "block": "number"})
-    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")) & (F.col("epoch") <= F.col("copies"))
-    places = decided.join(dealt, same).select(F.col("doc_id").alias("id"), "shard", F.xxhash64("shard", "epoch", "doc_id").alias("place"))
-    rows = packed(documents, documents["doc_id"].alias("id"))
-    mixed = rows.join(places, "id").repartition("shard").sortWithinPartitions("shard", "place")
+    sizes, blocks, n_blocks, n_shards = _planned(documents)
+    # Up to which draw a block's documents are taken once more.
+    last = _taken(sizes, blocks).filter("part > 0").groupBy("source", "block").agg(F.max(_draw(F.col("doc_id"))).alias("last"))
+    last = last.withColumnsRenamed({"source": "of", "block": "number"})
+    dealt = blocks.filter(F.size("places") > 0).join(last, _same_block("of", "number"), "left")
+    dealt = dealt.drop("of", "number").withColumnsRenamed({"source": "of", "block": "number"})
+    dealt = materialize(dealt.select("of", "number", "rest", "places", "last"), "mix-dealt")
+    rows = packed(documents, documents["source"].alias("source"), documents["doc_id"].alias("id"), documents["text"].alias("text"))
+    rows = rows.filter(F.col("text").rlike(f"[^{WORD_BREAKS}]")).withColumn("block", _block(F.col("id"), n_blocks))
+    # At most MAX_BLOCKS rows, whatever the size of the corpus.
+    placed = rows.join(F.broadcast(dealt), _same_block("of", "number"))
+    whole = F.size("places") - ((F.col("rest") > 0) & (_draw(F.col("id")) > F.col("last"))).cast("int")
+    placed = placed.select("row", "id", F.posexplode(F.slice("places", F.lit(1), whole)).alias("epoch", "shard"))
+    mixed = placed.repartitionById(n_shards, F.col("shard")).sortWithinPartitions(F.xxhash64("shard", "epoch", "id"))
     return mixed.select("row.*")
 
 

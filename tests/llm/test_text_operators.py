@@ -110,17 +110,47 @@ def test_edit_distance_equals_dynamic_programming():
         assert line_dedup.within_edits(a, b) == (distance(a, b) <= 2), (a, b)
 
 
+def plain_targets(sizes, weights=(5, 2, 1), most=3):
+    """Share all words by weight; what a source cannot give in three epochs is shared again."""
+    order = sorted(sizes, key=lambda source: (source is None, source or ""))
+    weight = {source: weights[i % 3] for i, source in enumerate(order)}
+    full, left = {}, sum(sizes.values())
+    while True:
+        open_ = [source for source in order if source not in full]
+        share = {source: left * weight[source] / sum(weight[s] for s in open_) for source in open_}
+        over = {source: most * sizes[source] for source in open_ if share[source] > most * sizes[source]}
+        if not over:
+            return full | share
+        full |= over
+        left -= sum(over.values())
+
+
 def test_mix_meets_targets(documents, nothing):
-    taken = mixing.mix(documents).groupBy("source").agg(
-        F.sum("taken").alias("taken"), F.max("target").alias("target"), F.max(F.col("taken") - 3 * F.col("size")).alias("over"), F.max("source_size").alias("size")
-    )
-    rows = taken.collect()
-    assert all(abs(r.taken - r.target) <= 1 and r.over <= 0 for r in rows)
-    assert abs(sum(r.target for r in rows) - sum(r["size"] for r in rows)) < 1e-6
-    assert mixing.mix_documents(documents).columns == documents.columns
+    rows = mixing.mix(documents).collect()
+    sizes, taken = {}, {}
+    for r in rows:
+        sizes[r.source] = sizes.get(r.source, 0) + r.size
+        taken[r.source] = taken.get(r.source, 0) + r.taken
+        assert 0 <= r.taken <= 3 * r.size
+    expected = plain_targets(sizes)
+    assert all(abs(r.target - expected[r.source]) < 1e-6 and r.source_size == sizes[r.source] for r in rows)
+    assert all(abs(taken[source] - expected[source]) <= 1 for source in sizes)
     assert mixing.mix(nothing).count() == 0
 
 
+def test_mixed_rows_are_those_taken(documents, nothing, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 500)
+    expected = {r.doc_id: -(-r.taken // r.size) for r in mixing.mix(documents).filter("taken > 0").collect()}
+    mixed = mixing.mix_documents(documents)
+    assert mixed.columns == documents.columns
+    found: dict = {}
+    for row in mixed.collect():
+        found[row.doc_id] = found.get(row.doc_id, 0) + 1
+    # Document 1 stands twice in the table.
+    assert {i: n for i, n in found.items() if i != 1} == {i: n for i, n in expected.items() if i != 1}
+    assert mixing.mix_documents(nothing).count() == 0
+
+
 def test_quality_rules(spark, documents, nothing):
     labels = spark.createDataFrame([(1, 1, 0), (4, 1, None), (13, 0, 0)], "doc_id bigint, quality int, toxic int")
     found = {r.doc_id: r for r in quality.quality_verdicts(documents, quality.trusted_ids(labels)).collect()}
