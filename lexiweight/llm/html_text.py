@@ -8,7 +8,8 @@ around it; it grows while what stands beside it is content too. Its lines are re
 whole, short ones included, since a one-word paragraph belongs to it as well.
 Navigation, page headers and footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments never count as lines: they are known by their element
-or by words of their class, id and role.
+or by words of their class, id and role. A ``main`` or ``article`` element inside a wrapper
+that is known only by such words is text again, unless the wrapper holds comments or teasers.
 
 Defined cases: null, empty and text-free pages have an empty text; broken markup is
 read as far as the parser gets meaning from it; white space inside a line becomes
@@ -48,6 +49,11 @@ SURROUNDINGS = frozenset(
     "topbar toolbar comment comments commentlist disqus replies respond related recommended share sharing social "
     "widget search contentinfo complementary dialog".split()
 )
+# Wrappers of these hold articles that are not the page's own.
+OTHER_ARTICLES = frozenset(
+    "ad ads adbox advert adverts advertisement advertising sponsor sponsored promo promotion comment comments "
+    "commentlist disqus replies respond related recommended widget".split()
+)
 # A start tag that closes an open element of the same group.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 SCOPES = frozenset("ul ol dl table article section div body main".split())
@@ -57,44 +63,60 @@ SHARE_OF_CONTENT = 0.9
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, path)`` per line; ``path`` numbers the elements around it, outermost first."""
+    """Collects ``(text, tags, element)`` per line; ``parents`` has the element around each, 0 being the page."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, int]] = []
         self.open: list[tuple[str, int]] = []
         self.parts: list[str] = []
-        self.tags = self.count = 0
+        self.tags = self.open_articles = 0
+        self.parents = [0]
         self.articles: set[int] = set()
         self.outside: int | None = None  # depth of the outermost element that is not article text
+        self.reopens = False  # whether an article within that element is text again
+        self.wrappers: list[tuple[int, int]] = []  # depths of reopening articles and of the wrappers around them
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, tuple(number for name, number in self.open if name not in INLINE)))
+            self.lines.append((text, self.tags, self._block()))
         self.parts, self.tags = [], 0
 
+    def _block(self) -> int:
+        """The innermost open element that is not inline."""
+        return next((number for _, number in reversed(self.open) if number), 0)
+
     def _pop(self, depth: int) -> None:
+        self.open_articles -= sum(name in ARTICLE for name, _ in self.open[depth:])
         del self.open[depth:]
         if self.outside is not None and depth <= self.outside:
             self.outside = None
+        while self.wrappers and depth <= self.wrappers[-1][0]:
+            _, wrapper = self.wrappers.pop()
+            if wrapper < depth:
+                self.outside, self.reopens = wrapper, True
 
     def _surrounds(self, tag: str, attributes: list) -> bool:
-        if tag in OUTSIDE:
+        self.reopens = False
+        if tag in OUTSIDE or (tag == "header" and not self.open_articles):
             return True
         if tag in ("html", "body") or tag in ARTICLE:
             return False
-        in_article = any(name in ARTICLE for name, _ in self.open)
-        if tag == "header" and not in_article:
+        if any(name == "hidden" for name, _ in attributes):
             return True
-        marks = set()
+        marks = self._marks(attributes)
+        self.reopens = not marks & OTHER_ARTICLES
+        # An article's own heading is often called its header.
+        return bool(marks & SURROUNDINGS - ({"header"} if self.open_articles else set()))
+
+    @staticmethod
+    def _marks(attributes: list) -> set[str]:
+        found = set()
         for name, value in attributes:
-            if name == "hidden":
-                return True
             if name in ("class", "id", "role") and value:
-                marks.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
-        # An article's own heading is often called its header.
-        return bool(marks & SURROUNDINGS - ({"header"} if in_article else set()))
+                found.update(re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value).lower()))
+        return found
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         self.tags += 1
@@ -119,12 +141,18 @@ class _Lines(HTMLParser):
                 break
         if tag in VOID:
             return
-        if self.outside is None and self._surrounds(tag, attributes):
-            self.outside = len(self.open)
-        self.count += 1
+        if self.outside is None:
+            if self._surrounds(tag, attributes):
+                self.outside = len(self.open)
+        elif self.reopens and tag in ARTICLE and not self._marks(attributes) & OTHER_ARTICLES:
+            self.wrappers.append((len(self.open), self.outside))
+            self.outside, self.parts, self.tags = None, [], 1
+        self.parents.append(self._block())
+        number = len(self.parents) - 1
         if tag in ARTICLE:
-            self.articles.add(self.count)
-        self.open.append((tag, self.count))
+            self.articles.add(number)
+            self.open_articles += 1
+        self.open.append((tag, number))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -147,7 +175,7 @@ class _Lines(HTMLParser):
         if self.outside is None:
             self.parts.append(data)
 
-    def finish(self) -> list[tuple[str, int, tuple[int, ...]]]:
+    def finish(self) -> list[tuple[str, int, int]]:
         self.close()
         if self.outside is None:
             self._end_line()
@@ -174,26 +202,31 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = smoothed([len(text) / max(tags, 1) for text, tags, _ in lines])
     threshold = sum(ratios) / len(ratios) / 2
-    content = [(len(text), path) for (text, _, path), ratio in zip(lines, ratios) if ratio >= threshold]
-    within: dict[int, int] = {}
-    for size, path in content:
-        for number in path:
-            within[number] = within.get(number, 0) + size
-    enough = SHARE_OF_CONTENT * sum(size for size, _ in content)
-    # Elements are numbered as they open, so the innermost that holds enough has the largest number.
-    innermost = max((number for number, size in within.items() if size >= enough), default=None)
-    if innermost is None:
-        return "\n".join(text for text, _, _ in lines)
-    around = next(path[: path.index(innermost) + 1] for _, path in content if innermost in path)
-    marked = [number for number in around if number in parser.articles]
-    article = marked[0] if marked else innermost
-    if not marked:
-        for outer in reversed(around[:-1]):
-            beside = [(len(text), r >= threshold) for (text, _, path), r in zip(lines, ratios) if outer in path and article not in path]
-            if 2 * sum(size for size, good in beside if good) < sum(size for size, _ in beside):
+    parents = parser.parents
+    # Characters of all lines and of content within each element; an element's number is above its parent's.
+    everything, content = [0] * len(parents), [0] * len(parents)
+    for (text, _, element), ratio in zip(lines, ratios):
+        everything[element] += len(text)
+        content[element] += len(text) if ratio >= threshold else 0
+    for element in range(len(parents) - 1, 0, -1):
+        everything[parents[element]] += everything[element]
+        content[parents[element]] += content[element]
+    article = max(element for element, size in enumerate(content) if size >= SHARE_OF_CONTENT * content[0])
+    around = [article]
+    while around[-1]:
+        around.append(parents[around[-1]])
+    if marked := [element for element in around if element in parser.articles]:
+        article = marked[-1]
+    else:
+        for outer in around[1:]:
+            beside, good = everything[outer] - everything[article], content[outer] - content[article]
+            if 2 * good < beside:
                 break
             article = outer
-    return "\n".join(text for text, _, path in lines if article in path)
+    within = [article == 0] * len(parents)
+    for element in range(1, len(parents)):
+        within[element] = element == article or within[parents[element]]
+    return "\n".join(text for text, _, element in lines if within[element])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
