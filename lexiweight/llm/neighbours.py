@@ -40,7 +40,7 @@ LEAF_ROWS = 256
 N_TREES = 8
 # Leaves opened per query, over all trees, as a share of one tree's leaves. Vectors
 # without any clusters need as many for nine tenths of the true neighbours.
-SEARCHED_SHARE = 0.85
+SEARCHED_SHARE = 1.5
 BLOCK_ROWS = 4_000
 SEED = 5
 
@@ -137,7 +137,8 @@ def nearest(vectors: DataFrame, is_query, k: int = K, searched_share: float = SE
     # The rank limit also applies before the shuffle, so a very common vector sends few rows.
     rank = F.row_number().over(W.partitionBy("key").orderBy("vec_id"))
     distinct = vectors.dropDuplicates(["vec_id", "key"]).withColumn("rank", rank).filter(F.col("rank") <= k + 1).drop("rank")
-    n_blocks = distinct.count() * LEAF_ROWS // (SAMPLE_ROWS * BLOCK_ROWS) + 1
+    n_vectors = distinct.count()
+    n_blocks = n_vectors * LEAF_ROWS // (SAMPLE_ROWS * BLOCK_ROWS) + 1
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -171,7 +172,9 @@ def nearest(vectors: DataFrame, is_query, k: int = K, searched_share: float = SE
 
     queries = vectors.filter(is_query).select("vec_id", "key", "vector").distinct()
     index = distinct.select("vec_id", "vector").mapInPandas(place, "place bigint, block bigint, vec_id bigint, vector array<double>")
-    asked = queries.dropDuplicates(["key"]).select("key", "vector").repartition(F.col("key"))
+    # Searching takes long for few bytes, so adaptive execution must not merge its tasks.
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_vectors // 20_000)
+    asked = queries.dropDuplicates(["key"]).select("key", "vector").repartition(n_tasks, "key")
     wanted = asked.mapInPandas(look_up, "place bigint, block bigint, key string, vector array<double>")
     found = wanted.groupBy("place", "block").cogroup(index.groupBy("place", "block"))
     found = found.applyInPandas(rerank, "key string, vec_id bigint, score double").groupBy("key", "vec_id").agg(F.max("score").alias("score"))
