@@ -15,7 +15,10 @@ every window that equals an earlier one is a repeat.
 Windows that repeat within one slice of a task are settled there, so a passage shared
 by very many documents is sent a few times per task only.
 
-Defined cases: null and short texts lose nothing; equal rows are ordered by position,
+A window is told from others by the 64 bits of its symbol and 64 bits of its words.
+
+Defined cases: null and short texts lose nothing; rows without a ``doc_id`` come last and
+count as one document; equal rows are ordered by position,
 and of rows that repeat a ``doc_id`` any may count as the first; an empty table gives
 no rows; other columns are ignored.
 """
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexiweight.llm.texts import words
@@ -116,7 +119,7 @@ def file_windows(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
         found = last > first
         first, last, rows = first[found], last[found], open_[found]
         if len(rows):
-            ranked = (_mixed(names * np.uint64(INVERSE)) & ~np.uint64(2**24 - 1)) | np.arange(len(names), dtype=np.uint64)
+            ranked = (_mixed(names * np.uint64(INVERSE)) & ~np.uint64(2**32 - 1)) | np.arange(len(names), dtype=np.uint64)
             span = last - first
             best = np.empty(len(rows), np.uint64)
             width = 1
@@ -127,7 +130,7 @@ def file_windows(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
                     break
                 ranked = np.minimum(ranked, np.concatenate([ranked[width:], np.full(min(width, len(ranked)), 2**64 - 1, np.uint64)])[: len(ranked)])
                 width *= 2
-            chosen = (best & np.uint64(2**24 - 1)).astype(np.int64)
+            chosen = (best & np.uint64(2**32 - 1)).astype(np.int64)
             # Named by all the words that decide it, a common pair of words files few windows.
             symbol[rows] = passage(low[chosen], high[chosen])
         open_ = open_[~found]
@@ -158,9 +161,8 @@ def _filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = (np.diff(text) != 0) | (new[1:] != new[:-1]) | (new[1:] & (symbol[1:] != symbol[:-1]))
             firsts = np.concatenate([[0], np.flatnonzero(cut) + 1])
             stops = np.concatenate([firsts[1:], [len(at)]])
-            short = (window >> np.uint64(32)).astype(np.uint32).tobytes()
-            offsets = np.concatenate([[0], np.cumsum(4 * (stops - firsts))]).astype(np.int32)
-            packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(short)])
+            offsets = np.concatenate([[0], np.cumsum(8 * (stops - firsts))]).astype(np.int32)
+            packed = pa.Array.from_buffers(pa.binary(), len(firsts), [None, pa.py_buffer(offsets), pa.py_buffer(window.tobytes())])
             # Windows settled here carry their number as a negative start and spread by place.
             kind = new[firsts]
             yield pa.record_batch(
@@ -181,11 +183,11 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def unpack(rows: pa.RecordBatch, keep: np.ndarray) -> pa.RecordBatch:
         rows = rows.filter(pa.array(keep))
-        sizes = np.diff(np.frombuffer(rows.column(3).buffers()[1], np.int32)[rows.column(3).offset :][: len(rows) + 1]) // 4
+        sizes = np.diff(np.frombuffer(rows.column(3).buffers()[1], np.int32)[rows.column(3).offset :][: len(rows) + 1]) // 8
         step = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         starts = np.repeat(rows.column(2).to_numpy(), sizes)
         starts = np.where(starts >= 0, starts + step, starts - step).astype(np.int32)
-        windows = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.int32)
+        windows = np.frombuffer(b"".join(rows.column(3).to_pylist()), np.int64)
         columns = [np.repeat(rows.column(0).to_numpy(), sizes), windows, np.repeat(rows.column(1).to_numpy(), sizes), starts]
         return pa.record_batch([pa.array(c) for c in columns], names=["symbol", "window", "doc_id", "start"])
 
@@ -219,12 +221,17 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(doc_id[again]), pa.array(start[again])], names=["doc_id", "start"])
 
 
+def _place() -> Column:
+    """Where a document stands in the order: its id, or the last place without one."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id")
+
+
 def repeated_windows(documents: DataFrame) -> DataFrame:
     """``doc_id, starts``: first words, from 0, of all windows that appear earlier; only documents that have some."""
-    hashed = documents.select(F.col("doc_id").cast("long"), F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashes"))
+    hashed = documents.select(_place(), F.transform(words(F.col("text")), lambda word: F.xxhash64(word)).alias("hashes"))
     filed = hashed.filter(F.size("hashes") >= WINDOW).mapInArrow(_filed, FILED_SCHEMA)
     filed = filed.repartition("symbol").sortWithinPartitions("symbol")
-    shared = filed.mapInArrow(_shared, "symbol bigint, window int, doc_id bigint, start int")
+    shared = filed.mapInArrow(_shared, "symbol bigint, window bigint, doc_id bigint, start int")
     repeats = shared.sortWithinPartitions("symbol", "window", "doc_id", "start").mapInArrow(_repeats, "doc_id bigint, start int")
     return repeats.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
 
@@ -251,8 +258,9 @@ def _cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     """``doc_id, text, n_words, n_removed`` per row: the words left, joined by one space."""
     found = materialize(repeated_windows(documents), "repeated-windows")
-    joined = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).join(found, "doc_id", "left")
-    return joined.mapInArrow(_cleaned, "doc_id bigint, text string, n_words bigint, n_removed bigint")
+    joined = documents.select(_place(), F.coalesce("text", F.lit("")).alias("text")).join(found.hint("merge"), "doc_id", "left")
+    cleaned = joined.mapInArrow(_cleaned, "doc_id bigint, text string, n_words bigint, n_removed bigint")
+    return cleaned.withColumn("doc_id", F.nullif("doc_id", F.lit(2**63 - 1)))
 
 
 def clean_passages(spark: SparkSession, folder: str) -> DataFrame:
