@@ -29,7 +29,10 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Template:
-    """How turns are written: ``start`` role ``middle`` text ``end``."""
+    """How turns are written: ``start`` role ``middle`` text ``end``.
+
+    Each of the three marks has two characters at least and no backslash.
+    """
 
     start: str = "### "
     middle: str = ": "
@@ -45,11 +48,19 @@ class Template:
         }
     )
 
+    def __post_init__(self):
+        for mark in (self.start, self.middle, self.end):
+            if len(mark) < 2 or "\\" in mark:
+                raise ValueError(f"a mark needs two characters and no backslash, not {mark!r}")
+
 
-def escape(text: str) -> str:
-    """Double each backslash and put one inside every control string, so that none remains whole."""
-    text = text.replace("\\", "\\\\").replace("</turn>", "<\\/turn>")
-    return re.sub(r"#(?=##)", r"#\\", text)
+def escape(text: str, marks: tuple[str, ...]) -> str:
+    """Double each backslash and put one behind the first character of every mark, so that none remains whole."""
+    text = text.replace("\\", "\\\\")
+    for mark in marks:
+        mark = mark.strip() or mark
+        text = re.sub(f"{re.escape(mark[0])}(?={re.escape(mark[1:])})", lambda first: first[0] + "\\", text)
+    return text
 
 
 def unescape(text: str) -> str:
@@ -72,10 +83,10 @@ def _segments(template: Template):
                 if conv_id != conversation:
                     conversation, turn_no, state = conv_id, 0, None
                 misplaced = role not in template.follows.get(state, ())
-                # A colon in a role is followed by a backslash, so the first whole separator ends the role.
-                opening = template.start + escape(role).replace(":", ":\\") + template.middle
+                # No role holds the middle mark, so the first one ends the role.
+                opening = template.start + escape(role, (template.start, template.end, template.middle)) + template.middle
                 loss = role in template.learned
-                for k, (part, learned) in enumerate(((opening, False), (escape(text), loss), (template.end, False))):
+                for k, (part, learned) in enumerate(((opening, False), (escape(text, (template.start, template.end)), loss), (template.end, False))):
                     out.append((conv_id, turn_no, k, part, learned, misplaced))
                 state, turn_no = role, turn_no + 1
             if out:
