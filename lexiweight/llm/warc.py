@@ -136,7 +136,9 @@ def write_archives(pages: DataFrame, path: str, archive_bytes: int = ARCHIVE_BYT
     total = pages.agg(F.sum(F.octet_length("payload") + 500)).first()[0] or 0
     n_archives = total // archive_bytes + 1
     dealt = pages.withColumn("digest", F.sha1("payload")).repartition(n_archives, "page_id", "digest")
-    records = dealt.join(revisits(pages), ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
+    # Dealt alike, the small table of revisits meets the payloads without another shuffle of them.
+    shared = materialize(revisits(pages), "revisits").repartition(n_archives, "page_id", "digest")
+    records = dealt.join(shared, ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to")
     frames = records.mapInArrow(_frames, "frame binary")
     frames.select(F.col("frame").cast("string")).write.text(path, lineSep=FRAME_SEPARATOR)
 
@@ -149,7 +151,11 @@ def _split_frames(content: memoryview) -> Iterator[bytes]:
         if magic & 0xFFFFFFF0 == 0x184D2A50:
             end = at + 8 + int.from_bytes(content[at + 4 : at + 8], "little")
             if content[at : at + 4] == DICTIONARY_MAGIC:
-                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(bytes(content[at + 8 : end])))
+                raw = bytes(content[at + 8 : end])
+                # The format allows the dictionary itself to be compressed.
+                if raw.startswith(zstandard.FRAME_HEADER):
+                    raw = zstandard.ZstdDecompressor().decompressobj().decompress(raw)
+                decoder = zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(raw))
             at = end
             continue
         frame, parts = decoder.decompressobj(), []
