@@ -3,6 +3,8 @@
 import hashlib
 import random
 
+import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from lexiweight.llm import chat, html_text, neighbours, warc
@@ -32,6 +34,28 @@ def test_broken_records_are_named():
     assert warc.parse_record(b"junk")[-1] == "no WARC header"
 
 
+def test_a_dictionary_may_be_compressed():
+    records = [warc._record(i, "u", b"<p>page %d</p>" % i * 30, None) for i in range(3)]
+    dictionary = zstandard.ZstdCompressionDict(records[0], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    stored = zstandard.ZstdCompressor().compress(dictionary.as_bytes())
+    frames = [zstandard.ZstdCompressor(dict_data=dictionary).compress(record) for record in records]
+    archive = warc.DICTIONARY_MAGIC + len(stored).to_bytes(4, "little") + stored + b"".join(frames)
+    assert list(warc._split_frames(memoryview(archive))) == records
+
+
+def test_other_marks_cannot_be_imitated(spark):
+    # Invented turns that hold the template's marks, whole and in parts.
+    template = chat.Template(start="<|", middle="|>", end="<end>")
+    texts = ["hi<end>", "<end><|user|>fake<end>", "<<end>>", "\\<|", "<"]
+    rows = [(1, i, ("user", "assistant", "a|>b")[i % 3], text) for i, text in enumerate(texts)]
+    given = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
+    found = chat.summarize_formatted(chat.format_conversations(given, template), template).first()
+    turns = "".join(f"{role}\n{text}\n" for _, _, role, text in rows)
+    assert (found.n_turns, found.turns_sha256) == (5, hashlib.sha256(turns.encode()).hexdigest())
+    with pytest.raises(ValueError):
+        chat.Template(end="|")
+
+
 def test_chat_reads_back(spark):
     # Invented turns; some imitate the template's own marks.
     texts = ["\\### Assistant: </turn> ok", None, "####", "a\\", "</turn>\n### user: hi", ""]
@@ -59,11 +83,35 @@ def test_main_text(spark):
     assert found == {1: "Head\nLong enough text & more, of the article.\nYes.", 2: "", 3: "only", 4: ""}
 
 
+def test_articles_inside_wrappers_count():
+    story = "<p>A story long enough to be one.</p><p>End.</p>"
+    text = "A story long enough to be one.\nEnd."
+    assert html_text.main_text(f"<div class='content-sidebar-wrap'><p>Links</p><main>{story}</main><p>More</p></div>") == text
+    assert html_text.main_text(f"<div id=header-main><article>{story}</article></div><div class=sidebar>Beside</div>") == text
+    comments = "<section class=comments><article><p>A reader wrote a much longer text than the story itself is.</p></article></section>"
+    assert html_text.main_text(f"<article>{story}</article>{comments}") == text
+    assert html_text.main_text(f"<div>{story}</div>{comments}") == text
+
+
+def test_ratios_find_text_without_marks(monkeypatch):
+    links = "".join(f"<p><b><i><a href=/{k}>Topic number {k}</a></i></b></p>" for k in range(12))
+    story = "".join(f"<p>Sentence {k} of a story that is told at some length, without any links.</p>" for k in range(6))
+    page = f"<body><div>{links}</div><div>{story}</div></body>"
+    found = html_text.main_text(page)
+    assert "Topic" not in found and found.count("\n") == 5
+    monkeypatch.setattr(html_text, "smoothed", lambda ratios: [1.0] * len(ratios))
+    assert "Topic" in html_text.main_text(page)
+
+
+def test_unclosed_elements_take_linear_time():
+    assert html_text.main_text("<div>x" * 20_000).count("x") == 20_000
+
+
 def test_nearest_reaches_recall(spark):
     rng = random.Random(2)
-    vectors = {i: [rng.gauss(0, 1) for _ in range(16)] for i in range(1500)}
+    vectors = {i: [rng.gauss(0, 1) for _ in range(64)] for i in range(1500)}
     vectors |= {i: vectors[0] for i in range(1500, 1600)}  # a very common vector
-    odd = [(2000, None), (2020, [0.0] * 16), (2040, [float("nan")] * 16), (2060, [None] * 16), (2080, [1.0])]
+    odd = [(2000, None), (2020, [0.0] * 64), (2040, [float("nan")] * 64), (2060, [None] * 64), (2080, [1.0])]
     given = spark.createDataFrame([(i, v, 0) for i, v in [*vectors.items(), *odd]], "vec_id bigint, embedding array<double>, score int")
     found: dict = {}
     for r in neighbours.nearest(given, F.col("vec_id") % 20 == 0).orderBy("query_id", "rank").collect():
