@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexiweight.operators.stats import attach, document_frequencies
 from lexiweight.operators.stats import postings as attach_postings
 
 SCORE_COLUMNS = ("tf", "idf", "tf_idf")
@@ -85,3 +86,15 @@ def tfidf(
     else:
         scored = score(attach_postings(counts, doc_cols, group_cols, strategy), n_docs, group_cols)
     return scored.select(*doc_cols, "term", *SCORE_COLUMNS)
+
+
+def tfidf_of_lengths(
+    freqs: DataFrame, n_docs: DataFrame, doc_cols: Sequence[str], group_cols: Sequence[str]
+) -> DataFrame:
+    """As :func:`tfidf`, from rows that carry ``doc_len`` beside ``term_count`` already.
+
+    The corpus size travels with the document frequency, so a corpus never lands in one task.
+    """
+    per_term = document_frequencies(freqs, group_cols).join(_positive_sizes(n_docs, group_cols), list(group_cols))
+    scored = _weighted(attach(freqs, per_term, [*group_cols, "term"], "doc_freq"))
+    return scored.select(*doc_cols, "term", *SCORE_COLUMNS)

@@ -168,7 +168,8 @@ def term_frequencies(counts: DataFrame, doc_cols: Sequence[str] = DOC_KEY, strat
         with_len = attach(counts, document_sizes(counts, doc_cols), doc_cols, "_terms").drop("_terms")
     else:
         raise ValueError(f"unknown strategy {strategy!r}; use 'join' or 'window'")
-    return with_len.withColumn("tf", F.col("term_count") / F.col("doc_len"))
+    # Stored counts may all be zero; such a document has no frequencies.
+    return with_len.withColumn("tf", F.try_divide("term_count", "doc_len"))
 
 
 def postings(

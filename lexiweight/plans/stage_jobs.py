@@ -4,10 +4,18 @@ A run counts terms per document (``counts``), attaches document lengths
 (``frequencies``) and scores (``report``). Each step can be stored as line
 text and a later job can pick up from it without the raw text; it then needs
 the run's corpus size, because empty documents leave no trace in a stage.
+
+The second and third step also run as programs over text folders of earlier runs, which
+hold one subfolder ``run_id=<id>`` per run, or the files of a single run::
+
+    python -m lexiweight.plans.stage_jobs frequencies <counts folder> <output folder>
+    python -m lexiweight.plans.stage_jobs report <frequencies folder> <output folder> --documents N
 """
 
 from __future__ import annotations
 
+import argparse
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +24,12 @@ from pyspark.sql import functions as F
 from lexiweight.functions import formats
 from lexiweight.operators import ordering, scoring, stats
 from lexiweight.plans.corpus_queries import collection_counts, tfidf_by_collection
-from lexiweight.session import fresh_folder, materialize
+from lexiweight.session import build_session, fresh_folder, materialize
 from lexiweight.sources import stages
 from lexiweight.sources.tables import TableFolder
 
 RUN = ("run_id",)
 RUN_DOC = ("run_id", "doc")
-SCORE_COLUMNS = ("run_id", "doc", "term", "tf", "idf", "tf_idf")
 
 
 def run_sizes(scoring_runs: DataFrame) -> DataFrame:
@@ -37,8 +44,7 @@ def score_counts(counts: DataFrame, sizes: DataFrame) -> DataFrame:
 
 def score_frequencies(freqs: DataFrame, sizes: DataFrame) -> DataFrame:
     """Scores per run from ``run_id, doc, term, term_count, doc_len`` as stored."""
-    doc_freq = stats.document_frequencies(freqs, RUN)
-    return scoring.score(freqs.join(doc_freq, ["run_id", "term"]), sizes, RUN).select(*SCORE_COLUMNS)
+    return scoring.tfidf_of_lengths(freqs, sizes, RUN_DOC, RUN)
 
 
 # -- writers ---------------------------------------------------------------------------
@@ -118,6 +124,57 @@ def tfidf_from_frequencies_stage(spark: SparkSession, folder: str) -> DataFrame:
     return store_scores_from_frequencies(spark, folder, fresh_folder(spark, "reports"))
 
 
+# -- jobs over text folders of earlier runs --------------------------------------------
+
+
+def store_folder_frequencies(spark: SparkSession, counts_folder: str, output: str) -> DataFrame:
+    """Second stage from a folder of count lines: attach document lengths and store frequency lines per run.
+
+    Lines that are no count lines are skipped, as are documents of length 0. Fails when ``output`` exists.
+    """
+    counts = stages.run_counts(stages.read_stage_text(spark, counts_folder, "counts"))
+    freqs = materialize(stats.term_frequencies(counts, RUN_DOC).filter("doc_len > 0"), "frequencies")
+    write_frequency_lines(freqs, "run_id", "doc", output)
+    return freqs.select("run_id", "doc", "term", "term_count", "doc_len")
+
+
+def store_folder_report(spark: SparkSession, frequencies_folder: str, output: str, n_docs: int | DataFrame) -> DataFrame:
+    """Third stage from a folder of frequency lines: score them and write an ordered report per run.
+
+    ``n_docs`` is the corpus size of all runs, which must be positive, or a table ``run_id, n_docs``;
+    a run without a positive size there has no scores. Fails when ``output`` exists.
+    """
+    freqs = stages.run_frequencies(stages.read_stage_text(spark, frequencies_folder, "frequencies"))
+    if isinstance(n_docs, DataFrame):
+        sizes = n_docs.select(F.col("run_id").cast("string").alias("run_id"), "n_docs")
+    else:
+        size = F.lit(scoring.check_corpus_size(n_docs)).cast("long").alias("n_docs")
+        sizes = freqs.select("run_id").distinct().select("run_id", size)
+    scores = materialize(score_frequencies(freqs, sizes), "scores")
+    write_report_lines(scores, "run_id", "doc", output)
+    return scores
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Continue scoring runs from the text that an earlier stage stored.")
+    parser.add_argument("stage", choices=["frequencies", "report"], help="the stage to run")
+    parser.add_argument("input")
+    parser.add_argument("output")
+    parser.add_argument("--documents", type=int, help="corpus size, needed for the report")
+    args = parser.parse_args(argv)
+    if (args.stage == "report") != (args.documents is not None):
+        parser.error("--documents belongs to the report stage, which needs it")
+    spark = build_session()
+    if args.stage == "report":
+        store_folder_report(spark, args.input, args.output, args.documents)
+    else:
+        store_folder_frequencies(spark, args.input, args.output)
+    return 0
+
+
+# -- stored lines of a table folder ----------------------------------------------------
+
+
 def parse_count_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Stored count lines as typed rows; malformed lines give no row."""
     return stages.count_records(TableFolder(spark, folder).stage_lines)
@@ -228,7 +285,6 @@ def score_folder_report(spark: SparkSession, folder: str) -> DataFrame:
     return score_listing_report(spark, folder, fresh_folder(spark, "report"))
 
 
-
 def scoring_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per earlier run, what would spoil a resumption: damaged lines, documents with lost terms, an unusable corpus size.
 
@@ -255,3 +311,7 @@ def scoring_run_audit(spark: SparkSession, folder: str) -> DataFrame:
     runs = tables.scoring_runs.select("run_id", "n_docs").join(found, "run_id", "left").fillna(0, numbers)
     usable = (F.col("n_docs") > 0) & (F.col("n_docs") >= F.col("n_docs_found"))
     return runs.select("run_id", *numbers, F.coalesce(usable, F.lit(False)).alias("size_ok"))
+
+
+if __name__ == "__main__":
+    sys.exit(main())

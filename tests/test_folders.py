@@ -3,7 +3,10 @@
 import gzip
 import os
 
-from lexiweight.plans import folder_jobs
+import pytest
+from pyspark.errors import AnalysisException
+
+from lexiweight.plans import folder_jobs, stage_jobs
 from lexiweight.session import fresh_folder
 from lexiweight.sources import stages
 from lexiweight.sources.folders import folder_sizes
@@ -23,7 +26,7 @@ def test_folder_edges(spark):
         {
             "a b+c.txt": b"x y\r\nz\rw",
             "h#1=2.txt": b"q",
-            "é%.txt": b"\xef\xbb\xbf bom b\xffad",  # made-up bytes: opening mark, then a bad byte
+            "é%.txt": b"\xef\xbb\xbf bom b\xffad",  # made-up bytes: opening mark, which is no token, then a bad byte
             "g.txt.gz": gzip.compress(b"zip"),
             "e.txt": b"",
             "ws.txt": b" \n",
@@ -38,7 +41,7 @@ def test_folder_edges(spark):
     assert terms == {
         "a b+c.txt": ["w", "x", "y", "z"],
         "h#1=2.txt": ["q"],
-        "é%.txt": ["", "bad", "bom"],
+        "é%.txt": ["bad", "bom"],
         "g.txt.gz": ["zip"],
     }
 
@@ -54,8 +57,6 @@ def test_report_round_trip(spark):
 
 
 def test_stage_text_round_trip(spark, sf001):
-    from lexiweight.plans import stage_jobs
-
     out = fresh_folder(spark, "t-counts")
     counts = stage_jobs.store_term_counts(spark, sf001, out)
     back = stages.count_records(stages.read_stage_text(spark, out, "counts"))
@@ -80,3 +81,32 @@ def test_folder_scores_take_a_given_corpus_size(spark, tmp_path):
     assert {(r.file_name, r.term): r.idf for r in given.collect()}[("a.txt", "two")] == 10.0
     # Scoring reads the stored counts, not the text.
     assert "Scan text" not in given._jdf.queryExecution().toString()
+
+
+def test_each_folder_takes_its_own_size(spark, tmp_path):
+    for folder in ("k", "m"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "a.txt").write_text("one two")
+    sizes = lambda *rows: spark.createDataFrame(rows, "collection string, n_docs bigint")
+    scores = folder_jobs.folder_scores(spark, str(tmp_path), n_docs=sizes(("k", 10), ("m", 4)))
+    assert {(r.collection, r.idf) for r in scores.collect()} == {("k", 10.0), ("m", 4.0)}
+    for refused in (0, -1, sizes(("k", 10), ("m", 0)), sizes(("k", 10)), sizes(("k", 10), ("m", None))):
+        with pytest.raises(ValueError):
+            folder_jobs.folder_scores(spark, str(tmp_path), n_docs=refused)
+
+
+def test_stages_start_from_text_folders(spark, tmp_path):
+    run = tmp_path / "counts" / "run_id=7 a"
+    run.mkdir(parents=True)
+    # Made up: a repeated pair, a name with marks of the format, a broken line, an empty document.
+    (run / "part-0").write_bytes(b"a#x#1\t2\r\na#x#1\t1\nb#x#1\t1\rbroken\na#y\t4\nb#z\t0")
+    freqs, report = fresh_folder(spark, "t-freqs"), fresh_folder(spark, "t-report")
+    stage_jobs.store_folder_frequencies(spark, str(tmp_path / "counts"), freqs)
+    scores = stage_jobs.store_folder_report(spark, freqs, report, 4).collect()
+    assert {(r.run_id, r.doc, r.term, r.tf, r.idf) for r in scores} == {("7 a", "x#1", "a", 0.75, 2.0), ("7 a", "x#1", "b", 0.25, 4.0), ("7 a", "y", "a", 1.0, 2.0)}
+    assert spark.read.text(report).count() == 3
+    for again in (lambda: stage_jobs.store_folder_frequencies(spark, str(tmp_path / "counts"), freqs), lambda: stage_jobs.store_folder_report(spark, freqs, report, 4)):
+        with pytest.raises(AnalysisException):
+            again()
+    with pytest.raises(ValueError):
+        stage_jobs.store_folder_report(spark, freqs, fresh_folder(spark, "t-report"), 0)
