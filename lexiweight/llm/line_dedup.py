@@ -166,7 +166,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     lines = lines.filter(F.length("line") >= MIN_CHARS)
     members = shared_keys(lines.select(F.explode(segment_keys(F.col("line"))).alias("key"), "id"))
     ids = materialize(members.select("id").distinct(), "line-ids")
-    texts = materialize(lines.select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
+    texts = materialize(lines.select("id", "line").join(ids.hint("merge"), "id", "left_semi").dropDuplicates(["id"]), "line-texts")
     first_of = firsts.join(ids, "id", "left_semi").groupBy("id").agg(F.min("first").alias("first"))
     copies = near_copies(members.join(first_of, "id"), texts).withColumn("copy", F.lit(True))
 

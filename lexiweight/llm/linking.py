@@ -73,16 +73,19 @@ def with_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """
     pairs = materialize(pairs, "pairs")
     named = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-ids")
-    items = items.toDF("id", "item").join(named, "id", "left_semi")
+    items = items.toDF("id", "item").join(named.hint("merge"), "id", "left_semi")
     both = pairs.join(items.toDF("a", "item_a").hint("merge"), "a").join(items.toDF("b", "item_b").hint("merge"), "b")
     return both.select("a", "b", "item_a", "item_b")
 
 
 def shared_keys(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` (``key, id``) whose key has more than one id."""
+    """The rows of ``members`` (``key, id``) whose key has more than one id.
+
+    The shared keys grow with the corpus, so they are joined by a shuffle at any size.
+    """
     shared = members.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     shared = materialize(shared.filter(F.col("first") < F.col("last")).select("key"), "shared-keys")
-    return materialize(members.join(shared, "key").distinct(), "members")
+    return materialize(members.join(shared.hint("merge"), "key").distinct(), "members")
 
 
 def _with_leaders(members: DataFrame) -> DataFrame:

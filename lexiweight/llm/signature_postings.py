@@ -146,7 +146,7 @@ def rare_postings(signatures: DataFrame, matches: int) -> DataFrame:
     posted = signatures.select("id", F.posexplode("signature").alias("coordinate", "value"))
     posted = posted.select("id", F.xxhash64("coordinate", "value").alias("key"))
     lengths = posted.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-    shared = posted.join(materialize(lengths, "posting-lengths"), "key")
+    shared = posted.join(materialize(lengths, "posting-lengths").hint("merge"), "key")
     keys = F.array_sort(F.collect_list(F.struct("n", "key")))
     rare = F.slice(keys, F.lit(1), F.greatest(F.size(keys) - (matches - 1), F.lit(0)))
     return shared.groupBy("id").agg(rare.alias("keys")).select(F.explode("keys.key").alias("key"), "id")
