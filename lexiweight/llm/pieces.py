@@ -38,8 +38,8 @@ from lexiweight.sources.tables import table_path
 
 MODEL_FILE = "piece_bpe_32k.model"
 N_SAMPLES = 2
-SLICE_CHARS = 1_000_000
-MAX_EDGES = 6_000_000
+SLICE_CHARS = 300_000
+MAX_EDGES = 2_000_000
 SPACE = "▁"
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 SAMPLE_SCHEMA = (
