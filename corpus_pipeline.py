@@ -24,7 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that stand earlier in the corpus; those that had nothing else go."""
     cleaned = line_dedup.drop_repeated_lines(docs)
-    left = cleaned.filter((F.col("n_removed") == 0) | (F.length(F.trim("text")) > 0))
+    left = cleaned.filter((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     renewed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     return left.select(*[renewed.get(name, F.col("row")[name]).alias(name) for name in docs.columns])
 
