@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexiweight.functions.text import term_of, token_array
-from lexiweight.operators import ranking, search, stats
-from lexiweight.plans.corpus_queries import collection_counts, collection_sizes, tfidf_by_collection
+from lexiweight.functions.text import term_array, term_of, token_array
+from lexiweight.operators import phrases, ranking, scoring, search, stats
+from lexiweight.plans.corpus_queries import collection_counts, collection_sizes, shared_counts, tfidf_by_collection
 from lexiweight.session import materialize
-from lexiweight.sources.corpus import distinct_lines, visible_documents
+from lexiweight.sources.corpus import distinct_lines, document_lines, is_hidden, visible_documents
 from lexiweight.sources.tables import TableFolder
 
 DOC = ("collection", "file_name")
@@ -219,3 +219,62 @@ def spelling_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return unknown.join(best, "term", "left").select(
         "term", "n_queries", F.col("best.suggestion").alias("suggestion"), (-F.col("best.rarity")).alias("doc_freq")
     )
+
+
+def collection_phrases(spark: SparkSession, folder: str, k: int = 50) -> DataFrame:
+    """The ``k`` two-word phrases of each collection whose words stand together far more often than chance."""
+    tables = TableFolder(spark, folder)
+    segments = phrases.ordered_terms(tables.file_lines).join(visible_documents(tables.corpus_files), "file_id")
+    segments = materialize(segments.select(*DOC, "segment", "terms"), "ordered-terms")
+    weights = phrases.phrase_weights(phrases.neighbouring_terms(segments, DOC), COLLECTION)
+    order = [F.round("weight", 6).desc(), F.col("first_term"), F.col("second_term")]
+    top = ranking.top_k(weights, COLLECTION, order, k)
+    return top.select("collection", F.col("rank").cast("int"), "first_term", "second_term", "n", "weight")
+
+
+def document_summaries(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Every document summarized by the ``k`` of its lines whose distinct terms weigh most in sum.
+
+    Equal lines of a document count as one, at their first place. Texts are
+    fetched for the chosen lines only.
+    """
+    tables = TableFolder(spark, folder)
+    lines = document_lines(tables.corpus_files, tables.file_lines)
+    lines = materialize(lines.groupBy(*DOC, "line").agg(F.min("byte_offset").alias("byte_offset")), "distinct-lines")
+    scores = scoring.score(stats.postings(shared_counts(tables), DOC, COLLECTION), collection_sizes(tables))
+    terms = lines.select(*DOC, "byte_offset", F.explode(F.array_distinct(term_array("line"))).alias("term"))
+    # A term stands in at most as many lines as it has occurrences.
+    weighed = stats.attach(terms, scores.select(*DOC, "term", "term_count", "tf_idf"), [*DOC, "term"], "term_count")
+    weights = weighed.groupBy(*DOC, "byte_offset").agg(F.sum("tf_idf").alias("weight"))
+    # Sums that differ only by the order of their terms are ties.
+    top = ranking.top_k(weights, DOC, [F.round(F.ln("weight"), 9).desc(), F.col("byte_offset")], k)
+    return top.join(lines, [*DOC, "byte_offset"]).select(
+        *DOC, F.col("rank").cast("int"), "byte_offset", "line", "weight"
+    )
+
+
+def unanswered_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches that no listed document answers in full, each with the first put file that does.
+
+    A text answers a search when it holds all of its terms. ``change_id``,
+    ``collection`` and ``file_name`` are null when no file of the feed answers either.
+    """
+    tables = TableFolder(spark, folder)
+    terms = search.search_terms(tables.search_queries)
+    listed = shared_counts(tables).select(*DOC, "term")
+    answered = search.full_answers(terms, listed, DOC).select("query_id").distinct()
+    open_terms = materialize(terms.join(answered, "query_id", "left_anti"), "open-searches")
+
+    puts = tables.file_changes.filter((F.col("change") == "put") & ~is_hidden("file_name"))
+    puts = puts.select("change_id", "changed_at", *DOC, "file_id").dropDuplicates(["change_id"])
+    lines = distinct_lines(tables.file_lines).join(puts.select("file_id"), "file_id", "left_semi")
+    versions = stats.term_occurrences(lines, ["file_id"]).distinct()
+    # Only terms that are still searched for are carried to the changes.
+    versions = versions.join(open_terms.select("term").distinct(), "term", "left_semi")
+    arrived = materialize(versions.join(puts, "file_id").drop("file_id"), "searched-terms-of-puts")
+    change = ["changed_at", "change_id", *DOC]
+    first = search.full_answers(open_terms, arrived, change).groupBy("query_id").agg(F.min(F.struct(*change)).alias("first"))
+    sizes = open_terms.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_terms"))
+    return sizes.join(first, "query_id", "left").select(
+        "query_id", "n_terms", "first.change_id", "first.collection", "first.file_name"
+    )

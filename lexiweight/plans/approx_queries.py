@@ -31,9 +31,10 @@ QUANTILE_ACCURACY = 10_000
 SAMPLE_STEPS = 1_000_000
 # Share of documents a term must reach to count as frequent.
 FREQUENT_SHARE = 0.01
-# MinHash banding: bands times rows per band hashes per document.
-BANDS = 8
-ROWS_PER_BAND = 4
+# MinHash banding: bands times rows per band hashes per document. Of pairs with a similarity
+# of MIN_JACCARD, 1 - (1 - 0.5 ** 2) ** 16 = 99% share a band.
+BANDS = 16
+ROWS_PER_BAND = 2
 MIN_JACCARD = 0.5
 
 

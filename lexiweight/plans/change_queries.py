@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -25,6 +25,8 @@ COLLECTION = ("collection",)
 AS_OF = "2026-08-15 00:00:00"
 HISTORY_START = dt.date(2026, 7, 1)
 HISTORY_END = dt.date(2026, 9, 30)
+# Partitions of a stored count table; an update writes those with changed paths again.
+COUNT_PARTITIONS = 64
 
 
 def version_counts(file_lines: DataFrame, versions: DataFrame | None = None) -> DataFrame:
@@ -75,17 +77,55 @@ def tfidf_as_of(spark: SparkSession, folder: str, when: str = AS_OF) -> DataFram
 
 
 def term_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored term counts of the listing, brought current by recounting changed paths only.
+    """Stored term counts of the listing, brought current by recounting changed paths only."""
+    tables = TableFolder(spark, folder)
+    path = fresh_folder(spark, "stored-counts")
+    store_counts(stats.document_term_counts(tables.corpus_files, tables.file_lines), path)
+    update_stored_counts(spark, path, tables.corpus_files, tables.file_changes, tables.file_lines)
+    return stored_counts(spark, path)
+
+
+def _count_partition(partitions: int) -> Column:
+    return F.pmod(F.xxhash64(*DOC), F.lit(partitions)).cast("int")
+
+
+def store_counts(counts: DataFrame, path: str, partitions: int = COUNT_PARTITIONS) -> None:
+    """Writes ``collection, file_name, term, term_count`` in partitions by a hash of the document's path."""
+    placed = counts.withColumn("part", _count_partition(partitions)).hint("rebalance", "part")
+    placed.write.partitionBy("part").mode("errorifexists").parquet(path)
+
 
-    Starts from the stored counts of the listing, drops the rows of every path
-    the feed touched, and adds the counts of those paths' final versions. The
-    result depends only on the stored counts and the feed, so replaying the
-    merge gives the same table.
+def stored_counts(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a table written by :func:`store_counts`."""
+    return spark.read.parquet(path).filter(F.col("term").isNotNull()).drop("part")
+
+
+def update_stored_counts(
+    spark: SparkSession,
+    path: str,
+    listing: DataFrame,
+    changes: DataFrame,
+    file_lines: DataFrame,
+    partitions: int = COUNT_PARTITIONS,
+) -> None:
+    """Merges the feed into the table at ``path``, which was stored with the same ``partitions``.
+
+    Only partitions that hold a changed path are written again; the files of all others stay.
+    The result depends only on the stored counts and the feed, so replaying the merge changes
+    nothing. New rows are written apart before they replace a partition.
     """
-    tables = TableFolder(spark, folder)
-    stored = materialize(stats.document_term_counts(tables.corpus_files, tables.file_lines), "stored-counts")
-    merged = upsert_counts(stored, tables.corpus_files, tables.file_changes, tables.file_lines)
-    return materialize(merged, "stored-counts")
+    parts = feed.changed_paths(changes).select(_count_partition(partitions).alias("part")).distinct()
+    # At most ``partitions`` numbers; as a plain list they prune the folders that are read.
+    touched = [row.part for row in parts.collect()]
+    if not touched:
+        return
+    stored = spark.read.parquet(path).filter(F.col("part").isin(touched) & F.col("term").isNotNull()).drop("part")
+    merged = upsert_counts(stored, listing, changes, file_lines).withColumn("part", _count_partition(partitions))
+    # A partition is replaced only when rows are written to it, so one row without a term
+    # stands in each, also where every document was deleted.
+    merged = materialize(merged.unionByName(parts, allowMissingColumns=True), "merged-counts")
+    replacing = merged.hint("rebalance", "part").write.partitionBy("part").mode("overwrite")
+    replacing.option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 def upsert_counts(stored: DataFrame, listing: DataFrame, changes: DataFrame, file_lines: DataFrame) -> DataFrame:
@@ -233,10 +273,15 @@ def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
     A filter on ``valid_from`` and ``valid_to`` gives the folders as they stood at any time.
     """
     tables = TableFolder(spark, folder)
+    return materialize(version_periods(tables.corpus_files, tables.file_changes), "version-history")
+
+
+def version_periods(listing: DataFrame, file_changes: DataFrame) -> DataFrame:
+    """``collection, file_name, version, file_id, valid_from, valid_to`` of every version a path held."""
     path = ["collection", "file_name"]
     columns = [*path, "file_id", "change", "changed_at", "change_id"]
-    changes = tables.file_changes.dropDuplicates(["change_id"]).select(*columns)
-    listed = tables.corpus_files.select(*path, "file_id", F.lit("put").alias("change"))
+    changes = file_changes.dropDuplicates(["change_id"]).select(*columns)
+    listed = listing.select(*path, "file_id", F.lit("put").alias("change"))
     events = changes.unionByName(listed, allowMissingColumns=True)
     # The listed version has no time and comes first; any later change of the path ends a version.
     order = Window.partitionBy(*path).orderBy(F.col("changed_at").asc_nulls_first(), "change_id")
@@ -248,4 +293,38 @@ def file_version_history(spark: SparkSession, folder: str) -> DataFrame:
         F.lead("changed_at").over(order).alias("valid_to"),
         "change",
     )
-    return materialize(held.filter(F.col("change") == "put").drop("change"), "version-history")
+    return held.filter(F.col("change") == "put").drop("change")
+
+
+def document_frequency_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every value each term's document frequency ever had, with the time it held, written as a table.
+
+    A version adds its terms when it becomes current and takes them away when it ends; what
+    cancels at one moment leaves no trace. The window over a term holds one row per moment at
+    which its frequency changed, and spills to disk.
+    """
+    tables = TableFolder(spark, folder)
+    versions = version_periods(tables.corpus_files, tables.file_changes).filter(~is_hidden("file_name"))
+    begun = versions.select("collection", "file_id", F.col("valid_from").alias("at"), F.lit(1).alias("delta"))
+    ended = versions.filter(F.col("valid_to").isNotNull()).select(
+        "collection", "file_id", F.col("valid_to").alias("at"), F.lit(-1).alias("delta")
+    )
+    steps = begun.unionByName(ended).groupBy("collection", "file_id", "at").agg(F.sum("delta").alias("delta"))
+    steps = materialize(steps.filter(F.col("delta") != 0), "version-steps")
+    terms = version_counts(tables.file_lines, steps).select("file_id", "term")
+    changes = terms.join(steps, "file_id").groupBy("collection", "term", "at").agg(F.sum("delta").alias("delta"))
+    in_time = Window.partitionBy("collection", "term").orderBy(F.col("at").asc_nulls_first())
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    values = changes.filter(F.col("delta") != 0).select(
+        "collection",
+        "term",
+        F.sum("delta").over(so_far).alias("doc_freq"),
+        F.col("at").alias("valid_from"),
+        F.lead("at").over(in_time).alias("valid_to"),
+    )
+    held = values.filter(F.col("doc_freq") > 0)
+    numbered = Window.partitionBy("collection", "term").orderBy(F.col("valid_from").asc_nulls_first())
+    history = held.withColumn("period", F.row_number().over(numbered).cast("int"))
+    return materialize(
+        history.select("collection", "term", "period", "doc_freq", "valid_from", "valid_to"), "frequency-history"
+    )
