@@ -3,15 +3,13 @@
 A streaming job's ``foreachBatch`` writes what one micro-batch produced to
 ``<root>/batch=<id>``, overwriting that folder. A micro-batch that Spark
 replays after a failure therefore replaces its own earlier output instead of
-adding to it, and readers that combine all batches (or all batches before a
-given one) see every change exactly once. Together with the query's
+adding to it, and readers that combine all batches see every change exactly once. Together with the query's
 checkpoint this gives exactly-once results across restarts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -29,19 +27,11 @@ class BatchLog:
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
 
-    def _all(self) -> DataFrame:
-        fields = StructType([*self.schema.fields]).add("batch", "long")
+    def read(self) -> DataFrame:
+        """Rows of every batch written so far."""
         try:
-            return self.spark.read.schema(fields).parquet(self.root)
+            return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch=*")
         except Exception as error:  # nothing written yet
             if "PATH_NOT_FOUND" not in str(error) and "does not exist" not in str(error):
                 raise
-            return self.spark.createDataFrame([], fields)
-
-    def before(self, batch_id: int) -> DataFrame:
-        """Rows of all batches with a smaller id."""
-        return self._all().filter(F.col("batch") < batch_id).drop("batch")
-
-    def read(self) -> DataFrame:
-        """Rows of every batch written so far."""
-        return self._all().drop("batch")
+            return self.spark.createDataFrame([], self.schema)
