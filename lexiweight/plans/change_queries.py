@@ -112,7 +112,8 @@ def update_stored_counts(
 
     Only partitions that hold a changed path are written again; the files of all others stay.
     The result depends only on the stored counts and the feed, so replaying the merge changes
-    nothing. New rows are written apart before they replace a partition.
+    nothing. New rows are written apart before they replace a partition. Parquet folders have no
+    transactions: if a run stops while it replaces partitions, store the counts anew.
     """
     parts = feed.changed_paths(changes).select(_count_partition(partitions).alias("part")).distinct()
     # At most ``partitions`` numbers; as a plain list they prune the folders that are read.
