@@ -27,13 +27,13 @@ def collection_counts(tables: TableFolder) -> DataFrame:
 
 
 def shared_counts(tables: TableFolder) -> DataFrame:
-    """Term counts written once to the shared work folder, for plans that read them several times.
+    """Term counts with document lengths, written once to the shared work folder, for plans that read them several times.
 
-    Lengths, frequencies and the scored rows each read the counts; reading a
+    Frequencies and the scored rows each read the counts; reading a
     written table keeps tokenizing to a single pass (Spark does not merge the
     differently pruned branches of one plan) and cuts the lineage there.
     """
-    return materialize(collection_counts(tables), "counts")
+    return materialize(stats.sized_term_counts(tables.corpus_files, tables.file_lines), "counts")
 
 
 def collection_sizes(tables: TableFolder) -> DataFrame:

@@ -64,3 +64,15 @@ def test_giant_file_counts_reach_every_path(spark):
     plain = per_file.join(documents, "file_id").select("collection", "file_name", "term", "term_count")
     assert got.count() == plain.count() == 15_001
     assert got.exceptAll(plain).count() == 0
+
+
+def test_a_large_file_is_counted_like_small_ones(spark):
+    # Made-up lines: positions from 50 up make file 2 a large one; one chunk came twice.
+    rows = [(1, 0, "a b a"), (1, 0, "a b a"), (1, 6, "c!"), (2, 0, "a a"), (2, 60, "b ?"), (2, 60, "b ?"), (3, 0, "lost")]
+    lines = spark.createDataFrame(rows, "file_id long, byte_offset long, line string")
+    listing = spark.createDataFrame([("k", "one", 1), ("k", "two", 2), ("k", "copy", 2), ("k", ".x", 1)], "collection string, file_name string, file_id long")
+    want = {("one", "a", 2, 4), ("one", "b", 1, 4), ("one", "c", 1, 4)}
+    want |= {(name, *row) for name in ("two", "copy") for row in (("a", 2, 4), ("b", 1, 4), ("", 1, 4))}
+    for limit in (50, 1000):
+        got = stats.sized_term_counts(listing, lines, large_bytes=limit).drop("collection").collect()
+        assert len(got) == len(want) and {tuple(r) for r in got} == want
