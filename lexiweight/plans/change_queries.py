@@ -45,7 +45,7 @@ def path_counts(per_version: DataFrame, listing: DataFrame) -> DataFrame:
 
 
 def scores_of(listing: DataFrame, file_lines: DataFrame) -> DataFrame:
-    counts = materialize(path_counts(version_counts(file_lines), listing), "counts")
+    counts = materialize(stats.sized_term_counts(listing, file_lines), "counts")
     sizes = stats.corpus_sizes(visible_documents(listing), COLLECTION)
     return scoring.tfidf(counts, sizes, DOC, COLLECTION)
 
@@ -80,7 +80,7 @@ def term_counts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Stored term counts of the listing, brought current by recounting changed paths only."""
     tables = TableFolder(spark, folder)
     path = fresh_folder(spark, "stored-counts")
-    store_counts(stats.document_term_counts(tables.corpus_files, tables.file_lines), path)
+    store_counts(stats.sized_term_counts(tables.corpus_files, tables.file_lines).drop("doc_len"), path)
     update_stored_counts(spark, path, tables.corpus_files, tables.file_changes, tables.file_lines)
     return stored_counts(spark, path)
 
