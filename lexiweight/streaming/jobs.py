@@ -265,7 +265,11 @@ def score_incoming(
 def answer_searches(
     spark: SparkSession, searches: DataFrame, scores: DataFrame, log_root: str, checkpoint: str, k: int = 10
 ) -> DataFrame:
-    """Answers each streamed search once with its top ``k`` documents; returns all answers."""
+    """Answers each streamed search once with its top ``k`` documents; returns all answers.
+
+    The scores are written once at the start, since every batch reads them.
+    """
+    scores = materialize(scores.select(*PATH, "term", "tf_idf"), "searched-scores")
     answers = BatchLog(spark, f"{log_root}/answers", ANSWERS)
     asked = BatchLog(spark, f"{log_root}/asked", SEARCH_SCHEMA)
 
