@@ -22,11 +22,17 @@ from lexiweight.sources.tables import TableFolder
 DOC = ("collection", "file_name")
 
 
-def document_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_id, collection, file_name, term, u``: unit TF-IDF vectors, scored per collection."""
-    tables = TableFolder(spark, folder)
-    units = vec.unit_vectors(tfidf_by_collection(spark, folder), DOC)
-    return units.join(visible_documents(tables.corpus_files), list(DOC))
+def document_vectors(spark: SparkSession, folder: str, labels: DataFrame | None = None) -> DataFrame:
+    """``collection, file_name, file_id, term, u``: unit TF-IDF vectors, scored per collection.
+
+    With ``labels`` (one row per ``file_id``), vectors of labelled documents only, which carry
+    the columns of their label. Others are left out before any vector is built.
+    """
+    documents = visible_documents(TableFolder(spark, folder).corpus_files)
+    if labels is not None:
+        documents = documents.join(labels, "file_id").select(*DOC, *labels.columns)
+    scores = tfidf_by_collection(spark, folder).select(*DOC, "term", "tf_idf")
+    return vec.unit_vectors(scores.join(documents, list(DOC)), documents.columns)
 
 
 def train(units: DataFrame, labels: DataFrame) -> DataFrame:
@@ -84,7 +90,7 @@ def evaluate(units: DataFrame, labels: DataFrame, is_test, model_path: str) -> D
 def topic_classifier_eval(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy of the topic classifier; documents with file_id % 5 = 0 are held out."""
     tables = TableFolder(spark, folder)
-    units = materialize(document_vectors(spark, folder), "doc-vectors")
+    units = materialize(document_vectors(spark, folder, tables.doc_labels.select("file_id")), "doc-vectors")
     return evaluate(units, tables.doc_labels, F.col("file_id") % 5 == 0, fresh_folder(spark, "topic-model"))
 
 
@@ -109,7 +115,7 @@ def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
     taken out of its label's sum, so that it cannot vouch for its own label.
     """
     labels = TableFolder(spark, folder).doc_labels.select("file_id", F.col("topic").alias("label"))
-    units = materialize(document_vectors(spark, folder).join(labels, "file_id").select("file_id", "label", "term", "u"), "labelled-vectors")
+    units = materialize(document_vectors(spark, folder, labels).select("file_id", "label", "term", "u"), "labelled-vectors")
     sums = materialize(units.groupBy(F.col("label").alias("topic"), "term").agg(F.sum("u").alias("c")), "topic-sums")
     squares = sums.groupBy("topic").agg(F.sum(F.col("c") * F.col("c")).alias("square"))
     dots = vec.centroid_scores(units, sums, ["file_id", "label"], ["topic"]).join(squares, "topic")

@@ -23,3 +23,13 @@ def test_predictions_cover_every_unlabelled_document(spark, sf001):
     assert expected.exceptAll(got.select("file_id")).count() == 0
     assert {r.topic for r in got.select("topic").distinct().collect()} <= TOPICS
     assert got.groupBy("file_id").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_vectors_of_labelled_documents_are_those_of_the_whole_corpus(spark, sf001):
+    # Vectors are scored against the whole collection, whichever documents are asked for.
+    labels = TableFolder(spark, sf001).doc_labels.select("file_id")
+    got = topic_queries.document_vectors(spark, sf001, labels).toPandas().set_index(["file_id", "term"])["u"]
+    every = topic_queries.document_vectors(spark, sf001).join(labels, "file_id", "left_semi")
+    want = every.toPandas().set_index(["file_id", "term"])["u"]
+    assert len(want) == len(got) > 1000
+    assert ((got - want).abs() < 1e-12).all()
