@@ -33,3 +33,10 @@ def test_vectors_of_labelled_documents_are_those_of_the_whole_corpus(spark, sf00
     want = every.toPandas().set_index(["file_id", "term"])["u"]
     assert len(want) == len(got) > 1000
     assert ((got - want).abs() < 1e-12).all()
+
+
+def test_accuracy_needs_vectors_of_labelled_documents_only(spark, sf001, scratch):
+    labels = TableFolder(spark, sf001).doc_labels
+    every = topic_queries.document_vectors(spark, sf001)
+    want = topic_queries.evaluate(every, labels, F.col("file_id") % 5 == 0, f"{scratch}/model").collect()
+    assert topic_queries.topic_classifier_eval(spark, sf001).collect() == want
