@@ -88,3 +88,10 @@ def test_lines_with_a_trailing_break_are_malformed(spark):
     lines = spark.createDataFrame(rows, "run_id bigint, stage string, part_file string, line_no bigint, line string")
     assert invalid_lines(lines).count() == 5
     assert count_records(lines).count() == 1
+
+
+def test_stored_count_lines_are_compressed(spark, sf001):
+    out = fresh_folder(spark, "t-counts")
+    stage_jobs.store_term_counts(spark, sf001, out)
+    files = spark.read.text(out).inputFiles()
+    assert files and all(name.endswith(".txt.gz") for name in files)
