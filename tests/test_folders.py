@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
+from lexiweight.operators import stats
 from lexiweight.plans import folder_jobs, stage_jobs
 from lexiweight.session import fresh_folder
-from lexiweight.sources import stages
+from lexiweight.sources import folders, stages
 from lexiweight.sources.folders import folder_sizes
 
 
@@ -110,3 +111,23 @@ def test_stages_start_from_text_folders(spark, tmp_path):
             again()
     with pytest.raises(ValueError):
         stage_jobs.store_folder_report(spark, freqs, fresh_folder(spark, "t-report"), 0)
+
+
+def test_folder_reports_are_compressed(spark, tmp_path):
+    (tmp_path / "k").mkdir()
+    (tmp_path / "k" / "a.txt").write_text("one two one")
+    report = fresh_folder(spark, "t-report")
+    folder_jobs.score_folders(spark, str(tmp_path), report)
+    assert all(name.endswith(".txt.gz") for name in spark.read.text(report).inputFiles())
+    assert [r.value.split("#")[0] for r in spark.read.text(f"{report}/collection=k").collect()] == ["one", "two"]
+
+
+def test_large_files_are_counted_like_small_ones(spark, tmp_path):
+    (tmp_path / "k").mkdir()
+    for name, text in (("a.txt", "one two\none"), ("b.txt", "two")):
+        (tmp_path / "k" / name).write_text(text)
+    lines = folders.folder_lines(spark, str(tmp_path))
+    want = {("a.txt", "one", 2, 3), ("a.txt", "two", 1, 3), ("b.txt", "two", 1, 1)}
+    for limit in (1, 5, 10**6):
+        got = stats.sized_file_counts(lines, limit).drop("collection").collect()
+        assert len(got) == 3 and {tuple(row) for row in got} == want

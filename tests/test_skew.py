@@ -76,3 +76,16 @@ def test_a_large_file_is_counted_like_small_ones(spark):
     for limit in (50, 1000):
         got = stats.sized_term_counts(listing, lines, large_bytes=limit).drop("collection").collect()
         assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_only_postings_of_rarer_terms_are_moved(spark, scratch):
+    _skewed_counts(spark).withColumn("doc_len", F.lit(9).cast("long")).write.parquet(f"{scratch}/counts")
+    counts = spark.read.parquet(f"{scratch}/counts")
+    freqs = stats.document_frequencies(counts)
+    plain = counts.join(freqs, ["collection", "term"])
+    for frequent_terms in (1, 150, 10**6):
+        got = stats.attach_frequencies(counts, freqs, ["collection", "term"], frequent_terms)
+        assert got.count() == plain.count() and got.exceptAll(plain.select(*got.columns)).count() == 0
+    # The postings of the most frequent term stay where they are.
+    plan = stats.attach_frequencies(counts, freqs, ["collection", "term"], 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "strategy=broadcast" in plan
