@@ -162,5 +162,9 @@ def similar_pairs_by_minhash(counts: DataFrame, bands: int = BANDS, rows: int =
 
 
 def approx_similar_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with strongly overlapping term sets, found by MinHash banding."""
-    return similar_pairs_by_minhash(collection_counts(TableFolder(spark, folder)))
+    """Documents with strongly overlapping term sets, found by MinHash banding.
+
+    The terms of a file are hashed where its lines are counted, so only lines and signatures are shuffled.
+    """
+    tables = TableFolder(spark, folder)
+    return similar_pairs_by_minhash(stats.sized_term_counts(tables.corpus_files, tables.file_lines))

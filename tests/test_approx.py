@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lexiweight.plans import approx_queries, expected_sql
 
@@ -100,3 +101,17 @@ def test_minhash_pairs_do_not_depend_on_the_smallest_member(spark):
     got = {(r.file_name_a, r.file_name_b) for r in approx_queries.similar_pairs_by_minhash(counts).collect()}
     # With equal signatures all three are copies of the first.
     assert ("p", "q") in got and got & {("q", "r"), ("p", "r")}
+
+
+def test_terms_to_hash_stay_where_their_file_was_counted(spark, sf001, monkeypatch):
+    monkeypatch.setattr(approx_queries, "similar_pairs_by_minhash", lambda counts: counts)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        counts = approx_queries.approx_similar_pairs(spark, sf001)
+        places = counts.select("collection", "file_name", F.spark_partition_id().alias("place")).distinct()
+        assert places.select("place").distinct().count() > 1
+        assert places.groupBy("collection", "file_name").count().filter("count > 1").isEmpty()
+    finally:
+        spark.conf.set(coalesce, before)
